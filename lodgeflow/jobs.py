@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.plans import followups, lookups, reports
+from lodgeflow.plans import audits, cleanup, followups, intake, lookups, reports
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.sources.tables import Tables
 
@@ -212,3 +212,109 @@ def available_rooms_now(spark: SparkSession, path: str) -> DataFrame:
 
 def role_roster(spark: SparkSession, path: str) -> DataFrame:
     return followups.role_roster(_t(spark, path).staff, CLEANER)
+
+
+# Cleanup and enrichment
+
+def backfill_maintenance_requester(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return cleanup.backfill_maintenance_requester(t.inspections, t.staff)
+
+
+def cap_customer_phones(spark: SparkSession, path: str) -> DataFrame:
+    return cleanup.cap_customer_phones(_t(spark, path).guests, k=3)
+
+
+def cap_employee_phones(spark: SparkSession, path: str) -> DataFrame:
+    return cleanup.cap_employee_phones(_t(spark, path).staff, k=3)
+
+
+def conform_schema(spark: SparkSession, path: str) -> DataFrame:
+    readings = _t(spark, path).meter_readings
+    return cleanup.conform_schema(readings, cleanup.meter_readings_v2_schema(readings))
+
+
+def relabel_entry_sample(spark: SparkSession, path: str) -> DataFrame:
+    return cleanup.relabel_entry_sample(_t(spark, path).stock_entries, percent=54, seed=42)
+
+
+def repair_entry_quantities(spark: SparkSession, path: str) -> DataFrame:
+    return (cleanup.repair_entry_quantities(_t(spark, path).stock_entries, fill=5)
+            .select("entry_number", "quantity"))
+
+
+def realign_transaction_times(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return (cleanup.realign_transaction_times(t.payments, t.bills)
+            .select("transaction_number", "paid_time", "created_time", "modified_time"))
+
+
+def sync_inspection_rooms(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return (cleanup.sync_inspection_rooms(t.inspections, t.rentals)
+            .select("inspection_number", "branch_number", "room_number"))
+
+
+def remap_maintenance_categories(spark: SparkSession, path: str) -> DataFrame:
+    return (cleanup.remap_maintenance_categories(_t(spark, path).inspections)
+            .select("maintenance_number", "category"))
+
+
+def recompute_rental_ends(spark: SparkSession, path: str) -> DataFrame:
+    return cleanup.recompute_rental_ends(_t(spark, path).rentals).select("rental_number", "end_time")
+
+
+def label_ages(spark: SparkSession, path: str) -> DataFrame:
+    return (cleanup.label_ages(_t(spark, path).guests, DEFAULT_AS_OF)
+            .select("customer_num", "birth_date", "age"))
+
+
+def label_names_and_rooms(spark: SparkSession, path: str) -> DataFrame:
+    return cleanup.label_names_and_rooms(_t(spark, path).reservations)
+
+
+# Audits
+
+def audit_accountant_coverage(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audits.audit_accountant_coverage(t.branches, t.staff)
+
+
+def audit_phone_counts(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audits.audit_phone_counts(t.guests, t.staff, k=3)
+
+
+def audit_withdrawn_totals(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_withdrawn_totals(_t(spark, path).stock_entries)
+
+
+def audit_entry_types(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_entry_types(_t(spark, path).stock_entries)
+
+
+def audit_transaction_years(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audits.audit_transaction_years(t.payments, t.bills)
+
+
+def audit_inspection_rooms(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audits.audit_inspection_rooms(t.inspections, t.rentals)
+
+
+def audit_maintenance_categories(spark: SparkSession, path: str) -> DataFrame:
+    return audits.audit_maintenance_categories(_t(spark, path).inspections)
+
+
+def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return audits.audit_constraints(t.branches, t.bills, t.stock_entries, t.rentals, t.guests,
+                                    t.payments, t.inspections)
+
+
+# Intake over whole tables
+
+def open_rental_periods(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return intake.open_rental_periods(t.rentals, t.bills, t.staff).outcome

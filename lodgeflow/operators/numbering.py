@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def position_by(df: DataFrame, key: str, out: str = "position") -> DataFrame:
-    """Add ``out`` = 1-based position of each row when ``df`` is ordered by unique ``key``."""
+def position_by(df: DataFrame, key: str | list[str], out: str = "position") -> DataFrame:
+    """Add ``out`` = 1-based position of each row when ``df`` is ordered by unique ``key``
+    (one column, or several compared in order)."""
+    if isinstance(key, (list, tuple)):
+        df = df.withColumn("_pos_composite", F.struct(*key))
+        ranked = position_by(df, "_pos_composite", out)
+        return ranked.drop("_pos_composite")
     keys = (df.select(F.col(key).alias("_pos_key"))
             .repartitionByRange("_pos_key")
             .withColumn("_pos_part", F.spark_partition_id()))
