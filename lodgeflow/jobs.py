@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from lodgeflow.plans import audits, cleanup, followups, intake, lookups, reports
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
+from lodgeflow.session import run_folder
 from lodgeflow.sources.tables import Tables
+from lodgeflow.streaming import jobs as streams
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -318,3 +320,27 @@ def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
 def open_rental_periods(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return intake.open_rental_periods(t.rentals, t.bills, t.staff).outcome
+
+
+# Streams (each run keeps its checkpoint and output under the shared checkpoint folder)
+
+def rental_period_stream(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    run = run_folder(spark, "rental_period_stream")
+    return streams.rental_period_stream(spark, f"{t.root}/rentals*.parquet", t.path("rentals"), t.staff,
+                                        t.bills, f"{run}/checkpoint", f"{run}/out")
+
+
+def stock_on_hand_stream(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    run = run_folder(spark, "stock_on_hand_stream")
+    return streams.stock_on_hand_stream(spark, f"{t.root}/stock_entries*.parquet",
+                                        t.path("stock_entries"), f"{run}/checkpoint", f"{run}/out")
+
+
+def utility_billing_stream(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    run = run_folder(spark, "utility_billing_stream")
+    return streams.utility_billing_stream(spark, f"{t.root}/meter_readings*.parquet",
+                                          t.path("meter_readings"), t.rentals,
+                                          f"{run}/checkpoint", f"{run}/out", 8.0, 22.0)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.numbering import position_by
+from lodgeflow.session import checkpoint_root
 
 
 @dataclass
@@ -40,17 +41,29 @@ def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
 
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:
     """Give accepted rows ``out`` = ``base_max`` + position by ``key`` among accepted rows;
-    rejected rows get null."""
+    rejected rows get null.
+
+    The (key, id) pairs are checkpointed to the shared checkpoint folder as
+    soon as they are assigned, so every table written from this batch - and
+    any task re-run after a lost executor - reads the same ids.
+    """
     acc = df.where(F.col("accepted")).select(key)
     pos = position_by(acc, key, "_acc_pos").select(
         key, (F.coalesce(base_max, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out))
-    return df.join(pos, key, "left")
+    checkpoint_root(df.sparkSession)
+    return df.join(pos.checkpoint(eager=True), key, "left")
 
 
 def highest_lines(bills: DataFrame) -> DataFrame:
-    """Per bill, its highest line number (0 when it has none)."""
-    return bills.select("billing_number", F.coalesce(
-        F.array_max(F.transform("lines", lambda l: l["line_number"])), F.lit(0)).alias("_top_line"))
+    """Per bill, its highest line number (0 when it has none).
+
+    Grouped by bill, so rows appended for the same bill by an earlier step of
+    a chain are taken into account; the grouping shares its partitioning with
+    the join that follows.
+    """
+    top = F.array_max(F.transform("lines", lambda l: l["line_number"]))
+    return (bills.select("billing_number", top.alias("_m")).groupBy("billing_number")
+            .agg(F.coalesce(F.max("_m"), F.lit(0)).alias("_top_line")))
 
 
 def number_lines(df: DataFrame, bills: DataFrame, order: list[Column | str],
