@@ -16,12 +16,16 @@ def _col(c: Column | str) -> Column:
 
 
 def ts(value: str | _dt.datetime | Column) -> Column:
-    """A zone-free timestamp literal (or pass a Column through)."""
+    """A zone-free timestamp literal (or pass a Column through).
+
+    Built from text, so the session time zone never shifts it (a Python
+    datetime literal would pass through the session zone first).
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def full_name(first: Column | str, middle: Column | str, last: Column | str) -> Column:
