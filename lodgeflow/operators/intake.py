@@ -34,24 +34,30 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
-    """Add ``reason`` (first failing check) and ``accepted``."""
-    return (df.withColumn("reason", first_reason(*checks))
-            .withColumn("accepted", F.col("reason").isNull()))
+    """Add ``reason`` (first failing check) and ``accepted``, and persist the judged batch.
+
+    The batch is checkpointed to the shared checkpoint folder here, once: the
+    lookups behind the verdict run a single time, every id and table written
+    afterwards derives from the same stored rows, and a task re-run after a
+    lost executor reads them back instead of recomputing.
+    """
+    judged = (df.withColumn("reason", first_reason(*checks))
+              .withColumn("accepted", F.col("reason").isNull()))
+    checkpoint_root(judged.sparkSession)
+    return judged.checkpoint(eager=True)
 
 
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:
     """Give accepted rows ``out`` = ``base_max`` + position by ``key`` among accepted rows;
     rejected rows get null.
 
-    The (key, id) pairs are checkpointed to the shared checkpoint folder as
-    soon as they are assigned, so every table written from this batch - and
-    any task re-run after a lost executor - reads the same ids.
+    ``df`` is a judged batch (see ``with_verdict``), already persisted, so the
+    positions are computed from stored rows and come out the same every time.
     """
     acc = df.where(F.col("accepted")).select(key)
     pos = position_by(acc, key, "_acc_pos").select(
         key, (F.coalesce(base_max, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out))
-    checkpoint_root(df.sparkSession)
-    return df.join(pos.checkpoint(eager=True), key, "left")
+    return df.join(pos, key, "left")
 
 
 def highest_lines(bills: DataFrame) -> DataFrame:

@@ -253,7 +253,7 @@ def open_rental_periods(rentals: DataFrame, bills: DataFrame, staff: DataFrame)
     and manager (lowest-numbered Manager of the branch)."""
     r = _first_period(rentals.select("rental_number", "rental_type", "start_time", "end_time",
                                      "branch_number", F.get("guests", 0).alias("customer_num")))
-    r = _with_manager(r, staff).withColumn("accepted", F.col("_type_ok"))
+    r = with_verdict(_with_manager(r, staff), (~F.col("_type_ok"), "bad type"))
     r = number_accepted(r, "rental_number", max_of(bills, "billing_number"), "billing_number")
     outcome = r.select("rental_number", "period_start", "period_end", "fee", "billing_number",
                        "customer_num", "manager_num", "accepted")
