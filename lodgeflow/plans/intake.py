@@ -266,7 +266,7 @@ def add_rentals(rentals: DataFrame, bills: DataFrame, staff: DataFrame,
     """Open rentals: rental and guest rows, then the first period, its bill and a Pending
     'Rental Fee' line. Unknown types and daily rentals without an end are rejected."""
     kind = code("rental_type")
-    r = with_verdict(requests, (~kind.isin("M", "D"), "bad type"),
+    r = with_verdict(requests, (~F.coalesce(kind.isin("M", "D"), F.lit(False)), "bad type"),
                      ((kind == "D") & F.col("end_time").isNull(), "no end"))
     r = number_accepted(r, "request_id", max_of(rentals, "rental_number"), "rental_number")
     r = number_accepted(r, "request_id", max_of(bills, "billing_number"), "billing_number")
@@ -517,11 +517,13 @@ def withdraw_supplies(stock_entries: DataFrame, staff: DataFrame, requests: Data
 
 
 def purchase_lines(stock_entries: DataFrame) -> DataFrame:
-    """Purchase lines keyed by (purchasing_number, line_number) with the entry's supply."""
+    """Purchase lines keyed by (purchasing_number, line_number) with the entry's supply;
+    a line filed on several entries is read from the lowest-numbered one."""
     e = model.entries(stock_entries).where(F.col("purchase").isNotNull())
     return (e.select(F.col("purchase.purchasing_number").alias("purchasing_number"),
                      F.col("purchase.line_number").alias("line_number"),
-                     F.struct(F.coalesce("supply_number", "returning_supply_number").alias("supply_number"),
+                     F.struct(F.col("entry_number").alias("first_entry"),
+                              F.coalesce("supply_number", "returning_supply_number").alias("supply_number"),
                               F.col("purchase.purchasing_type").alias("purchasing_type"),
                               F.col("purchase.requestor_num").alias("requestor_num"),
                               F.col("purchase.line_quantity").alias("line_quantity"),
