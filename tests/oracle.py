@@ -63,3 +63,14 @@ def compare(spark_df, sql: str, tables_dir: str, ordered: bool = False) -> None:
 
 def sql_for(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def compare_frames(got_df, want_df) -> None:
+    """Assert two Spark results hold the same rows (as multisets)."""
+    cols = got_df.columns
+    assert cols == want_df.columns, f"columns differ: {cols} vs {want_df.columns}"
+    got = sorted((tuple(r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(r) for r in want_df.select(*cols).collect()), key=_key)
+    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), f"row differs:\n got  {g}\n want {w}"
