@@ -100,8 +100,9 @@ def customer_profile(guests: DataFrame, rentals: DataFrame,
         "customer_num",
         full_name("first_name", "middle_name", "last_name").alias("full_name"),
         "gender", age_at("birth_date", ts(as_of)).alias("age"), "nationality",
-        passport.alias("pp"))
-    visa = _best_element(F.col("pp.visas"), "arrival_date", "visa_number")
+        F.transform(F.array(passport), lambda p: p.withField(
+            "visas", F.array(_best_element(p["visas"], "arrival_date", "visa_number"))))[0].alias("pp"))
+    visa = F.get(F.col("pp.visas"), 0)
     return people.join(summary, "customer_num", "left").select(
         "customer_num", "full_name", "gender", "age", "nationality",
         F.col("first.rental_number").alias("first_rental_number"),
