@@ -78,12 +78,16 @@ def number_lines(df: DataFrame, bills: DataFrame, order: list[Column | str],
 
     Rows where ``active`` is false (or that have no billing_number) get null.
     ``line_rank`` keeps each row's rank within its bill.
-    The window is per bill, which holds a handful of lines.
+    Only the bills the batch touches are read for their highest line (a
+    semi-join that adaptive execution broadcasts from the small batch side),
+    and the window is per bill, which holds a handful of lines.
     """
     active = F.col("billing_number").isNotNull() if active is None else (
         active & F.col("billing_number").isNotNull())
     df = df.withColumn("_active", F.coalesce(active, F.lit(False)))
-    live = df.where("_active").join(highest_lines(bills), "billing_number", "left")
+    live = df.where("_active")
+    touched = bills.join(live.select("billing_number").distinct(), "billing_number", "left_semi")
+    live = live.join(highest_lines(touched), "billing_number", "left")
     w = Window.partitionBy("billing_number").orderBy(*order)
     live = (live.withColumn("line_rank", F.row_number().over(w))
             .withColumn(out, (F.coalesce("_top_line", F.lit(0)) + F.col("line_rank")).cast("int")))

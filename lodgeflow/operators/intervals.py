@@ -40,14 +40,18 @@ def covering(points: DataFrame, intervals: DataFrame, keys: list[str], at: Colum
 
 
 def earliest_covering_bill(points: DataFrame, point_key: str, periods: DataFrame,
-                           keys: list[str], at: Column) -> DataFrame:
+                           keys: list[str], at: Column, narrow: bool = False) -> DataFrame:
     """Per point, the bill of the earliest-starting covering period (ties: lower bill).
 
     ``periods`` needs start_time, end_time and billing_number plus ``keys``.
     Returns ``point_key``, billing_number and period_start for points with a
     covering period. The pick is a grouped ``min`` of a struct, so it combines
-    map-side.
+    map-side. ``narrow`` first keeps only periods whose keys occur among the
+    points - worth it for a small batch of points against the whole history,
+    since the semi-join is broadcast from the points side.
     """
+    if narrow:
+        periods = periods.join(points.select(*keys).distinct(), keys, "left_semi")
     pr = periods.select(*keys, F.col("start_time").alias("_p_start"),
                         F.col("end_time").alias("_p_end"),
                         F.col("billing_number").alias("_p_bill"))

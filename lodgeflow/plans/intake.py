@@ -351,7 +351,7 @@ def bill_utilities(history: DataFrame, requests: DataFrame, rentals: DataFrame,
         .cast("decimal(38,4)"))
     charged = priced.where(F.col("previous_reading_number").isNotNull())
     bill = earliest_covering_bill(charged, "reading_number", model.periods(rentals), room,
-                                  F.col("recorded_time"))
+                                  F.col("recorded_time"), narrow=True)
     out = priced.join(bill.select("reading_number", "billing_number"), "reading_number", "left")
     out = with_verdict(out, (F.col("previous_reading_number").isNotNull()
                              & F.col("billing_number").isNull(), "no bill"))
@@ -404,7 +404,8 @@ def _customer_rental_at(rentals: DataFrame, requests: DataFrame, at: str) -> Dat
     request's date (null end never covers)."""
     stays = (rentals.select("rental_number", "start_time", "end_time",
                             F.explode(F.array_distinct("guests")).alias("customer_num"))
-             .where(F.col("customer_num").isNotNull()))
+             .where(F.col("customer_num").isNotNull())
+             .join(requests.select("customer_num").distinct(), "customer_num", "left_semi"))
     hits = covering(requests.select("request_id", "customer_num", F.col(at).alias("_at")),
                     stays, ["customer_num"], F.to_date("_at"), F.to_date("start_time"),
                     F.to_date("end_time"))
@@ -418,7 +419,8 @@ def add_requested_services(room_services: DataFrame, rentals: DataFrame, bills:
     rental = _customer_rental_at(rentals, requests, "start_time")
     r = requests.join(rental, "request_id", "left")
     bill = earliest_covering_bill(r.where(F.col("rental_number").isNotNull()), "request_id",
-                                  model.periods(rentals), ["rental_number"], F.col("start_time"))
+                                  model.periods(rentals), ["rental_number"], F.col("start_time"),
+                                  narrow=True)
     r = r.join(bill.select("request_id", "billing_number"), "request_id", "left")
     r = with_verdict(r, (F.col("billing_number").isNull(), "no bill"))
     r = number_accepted(r, "request_id", max_of(room_services, "service_number"), "service_number")
@@ -603,7 +605,7 @@ def record_damages(inspections: DataFrame, rentals: DataFrame, bills: DataFrame,
     r = requests.join(insp, "inspection_number", "left")
     charged = F.coalesce(F.col("fee") > 0, F.lit(False))
     bill = earliest_covering_bill(r.where(charged), "request_id", model.periods(rentals),
-                                  ["rental_number"], F.col("approved_time"))
+                                  ["rental_number"], F.col("approved_time"), narrow=True)
     r = r.join(bill.select("request_id", "billing_number"), "request_id", "left")
     r = with_verdict(r, (charged & F.col("billing_number").isNull(), "no bill"))
     dmg = model.damages(inspections)

@@ -104,23 +104,26 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
     """Open the first period, bill and Pending 'Rental Fee' line of each arriving rental.
 
     Each micro-batch numbers its bills after the stored bills and every earlier
-    batch, and writes to folders named by batch id; a replayed batch rewrites
+    batch (read from a one-row high-water mark per batch, not from the earlier
+    output), and writes to folders named by batch id; a replayed batch rewrites
     its own folders with the same numbers, so no period is opened twice.
     """
     base_max = bills.agg(F.max("billing_number")).scalar()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         periods = rental_periods_batch(batch.dropDuplicates(["rental_number"]), staff)
-        earlier = _batches(spark, f"{out}/periods")
+        marks = _batches(spark, f"{out}/high_water")
         prior = F.lit(0)
-        if earlier is not None:
-            prior = earlier.where(F.col("batch") < batch_id).agg(F.max("billing_number")).scalar()
+        if marks is not None:
+            prior = marks.where(F.col("batch") < batch_id).agg(F.max("billing_number")).scalar()
         start = F.greatest(F.coalesce(base_max, F.lit(0)), F.coalesce(prior, F.lit(0)))
         numbered = intake.number_accepted(periods, "rental_number", start, "billing_number")
         write_batch(numbered, f"{out}/periods", batch_id)
         lines = intake._pending_line(numbered.where("accepted"), intake.RENTAL_FEE, F.col("fee"),
                                      F.col("period_start"))
         write_batch(lines, f"{out}/bill_lines", batch_id)
+        high = numbered.agg(F.greatest(F.max("billing_number"), start).alias("billing_number"))
+        write_batch(high, f"{out}/high_water", batch_id)
 
     writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
@@ -133,6 +136,14 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
 
 # Utility charges
 
+ROOM_BUCKETS = 256
+
+
+def _room_bucket():
+    """A stable hash bucket of the room, used to partition the stored readings."""
+    return F.pmod(F.xxhash64("branch_number", "room_number"), F.lit(ROOM_BUCKETS)).cast("int")
+
+
 def price_readings(readings: DataFrame, rentals: DataFrame, electricity_rate: float = 8.0,
                    water_rate: float = 22.0) -> DataFrame:
     """Charge each reading against the room's previous reading by recorded time (ties: higher
@@ -163,20 +174,27 @@ def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals:
 
     Each micro-batch stores its new readings, then re-prices only the rooms it
     touched over their stored history, so a late reading revises the later
-    readings of its room. Results are per-batch folders; the latest batch that
-    priced a reading holds its current row.
+    readings of its room. The reading store is partitioned by a hash bucket of
+    the room; the touched bucket ids (at most ``ROOM_BUCKETS`` of them) become a
+    partition filter, so a batch reads only its rooms' buckets instead of the
+    whole history. Results are per-batch folders; the latest batch that priced
+    a reading holds its current row.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["reading_number"])
+        fresh = batch.dropDuplicates(["reading_number"]).withColumn("room_bucket", _room_bucket())
         stored = _batches(spark, f"{out}/readings")
         if stored is not None:
-            stored = stored.where(F.col("batch") < batch_id).drop("batch")
-            fresh = fresh.join(stored.select("reading_number"), "reading_number", "left_anti")
-        write_batch(fresh, f"{out}/readings", batch_id)
-        history = _batches(spark, f"{out}/readings").where(F.col("batch") <= batch_id).drop("batch")
-        touched = fresh.select("branch_number", "room_number").distinct()
-        rooms = history.join(touched, ["branch_number", "room_number"], "left_semi")
-        write_batch(price_readings(rooms, rentals, electricity_rate, water_rate), f"{out}/priced", batch_id)
+            seen = stored.where(F.col("batch") < batch_id).select("room_bucket", "reading_number")
+            fresh = fresh.join(seen, ["room_bucket", "reading_number"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("room_bucket").parquet(f"{out}/readings/batch={batch_id}")
+        touched = (spark.read.parquet(f"{out}/readings/batch={batch_id}")
+                   .select("room_bucket", "branch_number", "room_number").distinct())
+        buckets = [r[0] for r in touched.select("room_bucket").distinct().collect()]
+        history = (_batches(spark, f"{out}/readings")
+                   .where((F.col("batch") <= batch_id) & F.col("room_bucket").isin(buckets)).drop("batch"))
+        rooms = history.join(touched, ["room_bucket", "branch_number", "room_number"], "left_semi")
+        write_batch(price_readings(rooms.drop("room_bucket"), rentals, electricity_rate, water_rate),
+                    f"{out}/priced", batch_id)
 
     writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
