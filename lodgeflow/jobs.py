@@ -344,3 +344,15 @@ def utility_billing_stream(spark: SparkSession, path: str) -> DataFrame:
     return streams.utility_billing_stream(spark, f"{t.root}/meter_readings*.parquet",
                                           t.path("meter_readings"), t.rentals,
                                           f"{run}/checkpoint", f"{run}/out", 8.0, 22.0)
+
+
+# Added reports
+
+def branch_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return reports.branch_occupancy(t.branches, t.rentals)
+
+
+def overdue_bills(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return reports.overdue_bills(t.bills, t.rentals, t.guests, DEFAULT_AS_OF, days=30)

@@ -429,3 +429,78 @@ def feedback_status(guests: DataFrame) -> DataFrame:
     return model.feedback(guests).select(
         "feedback_number", "customer_num", "employee_num", "description", "satisfaction",
         label.alias("status_label"), "created_time")
+
+
+def _merged_nights(rentals: DataFrame) -> DataFrame:
+    """Disjoint night ranges [first_night, end_night) per room, merged over all periods.
+
+    A night belongs to the date it starts, so a period from the 1st 16:00 to the
+    4th 11:00 holds the nights of the 1st, 2nd and 3rd. Overlapping or touching
+    periods of a room (rooms may be double-booked) merge, so no night counts
+    twice. The merge is a window per room, whose history is bounded.
+    """
+    room = ["branch_number", "room_number"]
+    p = (model.periods(rentals)
+         .select(*room, F.to_date("start_time").alias("ds"), F.to_date("end_time").alias("de"))
+         .where(F.col("de") > F.col("ds")))
+    w = Window.partitionBy(*room).orderBy("ds", "de")
+    reach = F.max("de").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = p.withColumn("_new", F.when(reach.isNull() | (F.col("ds") > reach), 1).otherwise(0))
+    grouped = starts.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (grouped.groupBy(*room, "_grp")
+            .agg(F.min("ds").alias("first_night"), F.max("de").alias("end_night"))
+            .drop("_grp"))
+
+
+def branch_occupancy(branches: DataFrame, rentals: DataFrame) -> DataFrame:
+    """Per branch and calendar month: rooms, available and occupied room-nights, and the rate.
+
+    Occupied nights come from rental periods (each room-night counted once);
+    available nights are the branch's rooms times the days of the month. One
+    row per (branch, month) with an occupied night. Each merged night range is
+    split only by the months it touches, so the work grows with periods, not
+    with nights.
+    """
+    one_month = F.expr("INTERVAL 1 MONTH")
+    spans = _merged_nights(rentals).withColumn("month_start", F.explode(F.sequence(
+        F.trunc("first_night", "month"), F.trunc(F.date_sub("end_night", 1), "month"), one_month)))
+    month_end = F.add_months("month_start", 1)
+    nights = F.datediff(F.least("end_night", month_end), F.greatest("first_night", "month_start"))
+    occupied = (spans.groupBy("branch_number", "month_start")
+                .agg(F.sum(nights).cast("long").alias("occupied_nights")))
+    rooms = branches.select("branch_number", F.size("rooms").cast("long").alias("rooms"))
+    days = F.dayofmonth(F.last_day("month_start")).cast("long")
+    return (occupied.join(rooms, "branch_number", "left")
+            .select("branch_number", F.year("month_start").alias("year"), F.month("month_start").alias("month"),
+                    F.coalesce("rooms", F.lit(0)).cast("long").alias("rooms"),
+                    (F.coalesce("rooms", F.lit(0)) * days).alias("available_nights"), "occupied_nights",
+                    F.when(F.col("rooms") > 0, F.col("occupied_nights") / (F.col("rooms") * days))
+                    .alias("occupancy")))
+
+
+def overdue_bills(bills: DataFrame, rentals: DataFrame, guests: DataFrame,
+                  as_of: dt.datetime = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+    """Unpaid bills holding Pending lines older than ``days`` at ``as_of``, for collections.
+
+    Per bill: its branch (from the rental), the billed customer and name, the
+    number and total of its Pending lines, the oldest Pending line time and
+    the midnights from it to ``as_of``. Lines are read inside each bill row.
+    """
+    cutoff = ts(as_of - dt.timedelta(days=days))
+    pending = F.filter("lines", lambda l: (F.upper(F.trim(l["status"])) == "PENDING")
+                       & l["line_time"].isNotNull())
+    b = (bills.where(F.col("transaction_number").isNull())
+         .select("billing_number", "rental_number", "customer_num", pending.alias("p"))
+         .where(F.size("p") > 0)
+         .withColumn("oldest", F.array_min(F.transform("p", lambda l: l["line_time"])))
+         .where(F.col("oldest") <= cutoff))
+    total = F.aggregate(F.transform("p", lambda l: F.coalesce(l["amount"], F.lit(0).cast("decimal(19,4)"))),
+                        F.lit(0).cast("decimal(29,4)"), lambda acc, a: (acc + a).cast("decimal(29,4)"))
+    names = guests.select("customer_num",
+                          full_name("first_name", "middle_name", "last_name").alias("customer_name"))
+    return (b.join(rentals.select("rental_number", "branch_number"), "rental_number", "left")
+            .join(names, "customer_num", "left")
+            .select("billing_number", "rental_number", "branch_number", "customer_num", "customer_name",
+                    F.size("p").cast("long").alias("pending_lines"), total.alias("pending_amount"),
+                    F.col("oldest").alias("oldest_pending"),
+                    day_boundaries("oldest", ts(as_of)).cast("int").alias("days_overdue")))
