@@ -136,7 +136,7 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
 
 # Utility charges
 
-ROOM_BUCKETS = 256
+ROOM_BUCKETS = 64
 
 
 def _room_bucket():
@@ -186,7 +186,8 @@ def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals:
         if stored is not None:
             seen = stored.where(F.col("batch") < batch_id).select("room_bucket", "reading_number")
             fresh = fresh.join(seen, ["room_bucket", "reading_number"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("room_bucket").parquet(f"{out}/readings/batch={batch_id}")
+        (fresh.repartition("room_bucket").write.mode("overwrite").partitionBy("room_bucket")
+         .parquet(f"{out}/readings/batch={batch_id}"))
         touched = (spark.read.parquet(f"{out}/readings/batch={batch_id}")
                    .select("room_bucket", "branch_number", "room_number").distinct())
         buckets = [r[0] for r in touched.select("room_bucket").distinct().collect()]
