@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.numbering import position_by
-from lodgeflow.session import checkpoint_root
+from lodgeflow.session import store_reliably
 
 
 @dataclass
@@ -43,8 +43,7 @@ def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
     """
     judged = (df.withColumn("reason", first_reason(*checks))
               .withColumn("accepted", F.col("reason").isNull()))
-    checkpoint_root(judged.sparkSession)
-    return judged.checkpoint(eager=True)
+    return store_reliably(judged)
 
 
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:
@@ -52,7 +51,8 @@ def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> Data
     rejected rows get null.
 
     ``df`` is a judged batch (see ``with_verdict``), already persisted, so the
-    positions are computed from stored rows and come out the same every time.
+    positions are computed from stored rows - cheaply, and the same every time
+    a later step (line numbering, each table's new rows) reads them.
     """
     acc = df.where(F.col("accepted")).select(key)
     pos = position_by(acc, key, "_acc_pos").select(

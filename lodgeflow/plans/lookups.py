@@ -12,13 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions import (age_at, code, day_boundaries, entry_supply, full_name,
-                                 hour_boundaries, minute_boundaries, month_boundaries,
-                                 norm_text, room_label, ts)
+from lodgeflow.functions import (age_at, code, day_boundaries, full_name, hour_boundaries,
+                                 minute_boundaries, month_boundaries, norm_text, room_label, ts)
 from lodgeflow.operators.intervals import covering, earliest_covering_bill
 from lodgeflow.plans.common import (ACCOUNTANT, DEFAULT_AS_OF, check_window, distinct_ids,
                                     minus_months, position, sum_or_zero)
-from lodgeflow.plans.reports import occupied_rooms, reserved_rooms
+from lodgeflow.plans.reports import reserved_rooms
 from lodgeflow.sources import model
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: AQE for runtime re-planning and skew splitting,
 # UTC so that zoned conversions never shift wall-clock values, ANSI casts.
@@ -48,3 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def store_reliably(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint of an unpersisted DataFrame computes it twice (once to
+    count, once to write); persisting first makes the write read the computed
+    blocks. The persisted copy is dropped once the checkpoint is written, and
+    the returned DataFrame reads the checkpoint, which survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = held.checkpoint(eager=True)
+    held.unpersist()
+    return stored
