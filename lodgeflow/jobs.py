@@ -343,7 +343,7 @@ def utility_billing_stream(spark: SparkSession, path: str) -> DataFrame:
     run = run_folder(spark, "utility_billing_stream")
     return streams.utility_billing_stream(spark, f"{t.root}/meter_readings*.parquet",
                                           t.path("meter_readings"), t.rentals,
-                                          f"{run}/checkpoint", f"{run}/out", 8.0, 22.0)
+                                          f"{run}/checkpoint", f"{run}/out", 8.0, 22.0, bills=t.bills)
 
 
 # Added reports

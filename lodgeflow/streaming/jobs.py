@@ -90,13 +90,18 @@ def stock_on_hand_stream(spark: SparkSession, source: str, like: str, checkpoint
 
 # Rental periods
 
+PERIOD_COLUMNS = ["rental_number", "period_start", "period_end", "fee", "customer_num", "manager_num",
+                  "accepted"]
+
+
 def rental_periods_batch(rentals: DataFrame, staff: DataFrame) -> DataFrame:
-    """First period, fee, customer and manager of each rental in ``rentals``."""
+    """First period, fee, customer and manager of each rental in ``rentals`` (with the
+    period category, M or D, for the rows written)."""
     r = intake._first_period(rentals.select("rental_number", "rental_type", "start_time", "end_time",
                                             "branch_number", F.get("guests", 0).alias("customer_num")))
     r = intake._with_manager(r, staff)
-    return r.select("rental_number", "period_start", "period_end", "fee", "customer_num", "manager_num",
-                    F.col("_type_ok").alias("accepted"))
+    return r.select(*PERIOD_COLUMNS[:-1], F.col("_type_ok").alias("accepted"),
+                    code("rental_type").alias("period_category"))
 
 
 def rental_period_stream(spark: SparkSession, source: str, like: str, staff: DataFrame,
@@ -117,21 +122,23 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
         if marks is not None:
             prior = marks.where(F.col("batch") < batch_id).agg(F.max("billing_number")).scalar()
         start = F.greatest(F.coalesce(base_max, F.lit(0)), F.coalesce(prior, F.lit(0)))
-        numbered = intake.number_accepted(periods, "rental_number", start, "billing_number")
-        write_batch(numbered, f"{out}/periods", batch_id)
-        lines = intake._pending_line(numbered.where("accepted"), intake.RENTAL_FEE, F.col("fee"),
-                                     F.col("period_start"))
-        write_batch(lines, f"{out}/bill_lines", batch_id)
-        high = numbered.agg(F.greatest(F.max("billing_number"), start).alias("billing_number"))
-        write_batch(high, f"{out}/high_water", batch_id)
+        numbered = intake.number_accepted(periods, "rental_number", start, "billing_number").persist()
+        try:
+            write_batch(numbered, f"{out}/periods", batch_id)
+            new_bills, lines, _ = intake._period_rows(numbered.where("accepted"))
+            write_batch(new_bills, f"{out}/bills", batch_id)
+            write_batch(lines, f"{out}/bill_lines", batch_id)
+            high = numbered.agg(F.greatest(F.max("billing_number"), start).alias("billing_number"))
+            write_batch(high, f"{out}/high_water", batch_id)
+        finally:
+            numbered.unpersist()
 
     writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
     done = _batches(spark, f"{out}/periods")
-    cols = ["rental_number", "period_start", "period_end", "fee", "customer_num", "manager_num", "accepted"]
     if done is None:
-        return rental_periods_batch(spark.read.parquet(like).limit(0), staff).select(*cols)
-    return done.select(*cols)
+        return rental_periods_batch(spark.read.parquet(like).limit(0), staff).select(*PERIOD_COLUMNS)
+    return done.select(*PERIOD_COLUMNS)
 
 
 # Utility charges
@@ -169,7 +176,7 @@ def price_readings(readings: DataFrame, rentals: DataFrame, electricity_rate: fl
 
 def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals: DataFrame,
                            checkpoint: str, out: str, electricity_rate: float = 8.0,
-                           water_rate: float = 22.0) -> DataFrame:
+                           water_rate: float = 22.0, bills: DataFrame | None = None) -> DataFrame:
     """Price meter readings as they stream in, late and re-sent ones included.
 
     Each micro-batch stores its new readings, then re-prices only the rooms it
@@ -178,7 +185,9 @@ def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals:
     the room; the touched bucket ids (at most ``ROOM_BUCKETS`` of them) become a
     partition filter, so a batch reads only its rooms' buckets instead of the
     whole history. Results are per-batch folders; the latest batch that priced
-    a reading holds its current row.
+    a reading holds its current row. When ``bills`` is given, the Pending
+    'Utility Cost for Room <label>' lines of the current charges are written
+    once the available input is processed (rewritten whole on a rerun).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["reading_number"]).withColumn("room_bucket", _room_bucket())
@@ -199,7 +208,10 @@ def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals:
 
     writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
-    return current_charges(spark, out)
+    charges = current_charges(spark, out)
+    if bills is not None and "billing_number" in charges.columns:
+        charge_lines(charges, bills).write.mode("overwrite").parquet(f"{out}/bill_lines")
+    return charges
 
 
 def current_charges(spark: SparkSession, out: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_rental_period_stream_matches_batch_and_numbers_bills_once(spark, small_
     source = _split(rentals, str(tmp_path / "src"), 4, ["start_time", "rental_number"])
     got = streams.rental_period_stream(spark, source, like, staff, bills, str(tmp_path / "ckpt"),
                                        str(tmp_path / "out"))
-    compare_frames(got, streams.rental_periods_batch(rentals, staff))
+    compare_frames(got, streams.rental_periods_batch(rentals, staff).select(*got.columns))
     numbered = spark.read.option("basePath", str(tmp_path / "out/periods")).parquet(str(tmp_path / "out/periods/batch=*"))
     ids = [r[0] for r in numbered.where("accepted").select("billing_number").collect()]
     top = bills.agg(F.max("billing_number")).first()[0]
