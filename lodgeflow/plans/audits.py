@@ -82,9 +82,9 @@ def _orphans(df: DataFrame, rule: str, key_value) -> DataFrame:
 def audit_constraints(branches: DataFrame, bills: DataFrame, stock_entries: DataFrame,
                       rentals: DataFrame, guests: DataFrame, payments: DataFrame,
                       inspections: DataFrame) -> DataFrame:
-    """Rows breaking the unique, reference and not-null rules, one row per offending key.
+    """Rows breaking the unique, referential and not-null rules, one row per offending key.
 
-    Unique rules report the key and its stored row count; reference and
+    Unique rules report the key and its stored row count; referential and
     not-null rules report the offending row's own key.
     """
     lines = model.bill_lines(bills)

@@ -1,4 +1,4 @@
--- Rows breaking the unique, reference and not-null rules.
+-- Rows breaking the unique, referential and not-null rules.
 SELECT 'branch_name_unique' AS rule, branch_name AS key_value, count(*) AS rows FROM branches GROUP BY branch_name HAVING count(*) > 1
 UNION ALL
 SELECT 'bill_line_unique', CAST(b.billing_number AS VARCHAR) || ':' || CAST(l.line_number AS VARCHAR), count(*)
