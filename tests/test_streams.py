@@ -53,3 +53,23 @@ def test_utility_stream_with_late_readings_matches_batch(spark, odd_dir, tmp_pat
     got = streams.utility_billing_stream(spark, source, like, rentals, str(tmp_path / "ckpt"),
                                          str(tmp_path / "out"))
     compare_frames(got, streams.price_readings(readings, rentals).select(*got.columns))
+
+
+def test_rental_period_stream_continues_numbering_after_restart(spark, small_dir, tmp_path):
+    like = f"{small_dir}/rentals.parquet"
+    rentals = spark.read.parquet(like)
+    staff = spark.read.parquet(f"{small_dir}/staff.parquet")
+    bills = spark.read.parquet(f"{small_dir}/bills.parquet")
+    src, ckpt, out = tmp_path / "src", str(tmp_path / "ckpt"), str(tmp_path / "out")
+    source = _split(rentals, str(src), 2, ["rental_number"])
+    streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out)
+    # Rentals made up for this test arrive after the restart, under new numbers.
+    top = rentals.agg(F.max("rental_number")).first()[0]
+    rentals.limit(5).withColumn("rental_number", F.col("rental_number") + top) \
+        .coalesce(1).write.parquet(f"{src}/part9")
+    got = streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out)
+    assert got.count() == rentals.count() + 5
+    numbered = spark.read.option("basePath", f"{out}/periods").parquet(f"{out}/periods/batch=*")
+    ids = [r[0] for r in numbered.where("accepted").select("billing_number").collect()]
+    first = bills.agg(F.max("billing_number")).first()[0] + 1
+    assert sorted(ids) == list(range(first, first + len(ids)))
