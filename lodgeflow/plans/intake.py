@@ -179,7 +179,9 @@ def add_passports(guests: DataFrame, requests: DataFrame) -> IntakeResult:
 
 def add_visas(guests: DataFrame, requests: DataFrame) -> IntakeResult:
     """Attach visas to passports; a visa whose passport_number is unknown is rejected."""
-    known = model.passports(guests).select("passport_number").distinct().withColumn("_known", F.lit(True))
+    asked = requests.select("passport_number").distinct()
+    known = (model.passports(guests).select("passport_number").join(asked, "passport_number", "left_semi")
+             .distinct().withColumn("_known", F.lit(True)))
     r = with_verdict(requests.join(known, "passport_number", "left"),
                      (F.col("_known").isNull(), "unknown passport"))
     acc = r.where("accepted").select("visa_number", "passport_number", "visa_class",
@@ -342,7 +344,7 @@ def bill_utilities(history: DataFrame, requests: DataFrame, rentals: DataFrame,
                 .select(*keep))
 
     new = clean(requests)
-    old = clean(history).join(new.select(*room).distinct(), room, "left_semi")
+    old = clean(history.join(new.select(*room).distinct(), room, "left_semi"))
     previous = previous_readings(old.unionByName(new), new)
     rates = (F.lit(electricity_rate).cast("decimal(19,4)"), F.lit(water_rate).cast("decimal(19,4)"))
     priced = previous.withColumn(
@@ -518,10 +520,17 @@ def withdraw_supplies(stock_entries: DataFrame, staff: DataFrame, requests: Data
     return IntakeResult(outcome, {"stock_entries": entries, "entry_recorders": rec})
 
 
-def purchase_lines(stock_entries: DataFrame) -> DataFrame:
+def purchase_lines(stock_entries: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Purchase lines keyed by (purchasing_number, line_number) with the entry's supply;
-    a line filed on several entries is read from the lowest-numbered one."""
-    e = model.entries(stock_entries).where(F.col("purchase").isNotNull())
+    a line filed on several entries is read from the lowest-numbered one. ``wanted``
+    (purchasing_number, line_number) narrows the ledger to those lines before copies are
+    removed, so a small batch never deduplicates the whole ledger."""
+    e = stock_entries.where(F.col("purchase").isNotNull())
+    if wanted is not None:
+        keys = wanted.select(F.col("purchasing_number").alias("_pn"), F.col("line_number").alias("_ln")).distinct()
+        e = (e.join(keys, (F.col("purchase.purchasing_number") == F.col("_pn"))
+                    & (F.col("purchase.line_number") == F.col("_ln")), "left_semi"))
+    e = model.entries(e)
     return (e.select(F.col("purchase.purchasing_number").alias("purchasing_number"),
                      F.col("purchase.line_number").alias("line_number"),
                      F.struct(F.col("entry_number").alias("first_entry"),
@@ -537,7 +546,7 @@ def purchase_lines(stock_entries: DataFrame) -> DataFrame:
 def receive_purchases(stock_entries: DataFrame, staff: DataFrame, requests: DataFrame) -> IntakeResult:
     """Turn received lines of resupply purchases into P ledger entries at the requester's
     branch, with every buyer as a recorder."""
-    lines = purchase_lines(stock_entries)
+    lines = purchase_lines(stock_entries, requests)
     where = staff.select(F.col("employee_num").alias("_req"), F.col("branch_number").alias("_branch"))
     r = (requests.join(lines, ["purchasing_number", "line_number"], "left")
          .withColumn("_req", F.col("p.requestor_num"))
