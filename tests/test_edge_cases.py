@@ -240,12 +240,13 @@ def test_csv_dump_keeps_text_and_reads_quoted_breaks(spark, tmp_path, small_dir)
     staff = spark.read.parquet(f"{small_dir}/staff.parquet")
     schema = scalar_schema(staff)
     header = ",".join(f.name.upper() if i % 2 else f.name for i, f in enumerate(schema.fields))
-    first = ('7,"Ann, ""Jr""",,Lee,"two\nlines",1990-02-03,F,1,s,sub,d,p,00123,500,0012345678901,'
+    first = ('7,"Ann, ""Jr""",,Lee ,"two\nlines",1990-02-03,F,1,s,sub,d,p,00123,500,0012345678901,'
              'th,,3')
     (tmp_path / "staff.csv").write_text(header + "\n" + first + "\n" + first + "\n")
     got = read_csv_dump(spark, str(tmp_path / "staff.csv"), schema).collect()
     assert len(got) == 2
     r = got[0]
     assert (r.employee_num, r.first_name, r.middle_name, r.nickname) == (7, 'Ann, "Jr"', None, "two\nlines")
+    assert r.last_name == "Lee "
     assert (r.postal_code, r.citizen_id, r.daily_wage, r.birth_date) == ("00123", "0012345678901", 500,
                                                                            dt.date(1990, 2, 3))
