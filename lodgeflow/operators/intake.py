@@ -36,14 +36,24 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
     """Add ``reason`` (first failing check) and ``accepted``, and persist the judged batch.
 
-    The batch is checkpointed to the shared checkpoint folder here, once: the
+    The batch is written to the shared checkpoint folder here, once: the
     lookups behind the verdict run a single time, every id and table written
     afterwards derives from the same stored rows, and a task re-run after a
     lost executor reads them back instead of recomputing.
     """
     judged = (df.withColumn("reason", first_reason(*checks))
               .withColumn("accepted", F.col("reason").isNull()))
-    return store_reliably(judged)
+    return store_reliably(judged, "judged_batch")
+
+
+def number_accepted_as(df: DataFrame, key: str, sequences: dict[str, Column]) -> DataFrame:
+    """Like ``number_accepted`` for several id columns that follow the same request order
+    (``{out: base_max}``): positions are computed once and offset per sequence."""
+    acc = df.where(F.col("accepted")).select(key)
+    pos = position_by(acc, key, "_acc_pos").select(
+        key, *[(F.coalesce(base, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out)
+               for out, base in sequences.items()])
+    return df.join(pos, key, "left")
 
 
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions import (age_at, code, day_boundaries, full_name, norm_text, room_floor,
                                  room_label, ts)
-from lodgeflow.operators.intake import (IntakeResult, number_accepted, number_lines,
-                                        with_verdict)
+from lodgeflow.operators.intake import (IntakeResult, number_accepted, number_accepted_as,
+                                        number_lines, with_verdict)
 from lodgeflow.operators.intervals import covering, earliest_covering_bill
 from lodgeflow.operators.numbering import max_of, position_by
 from lodgeflow.plans.common import ACCOUNTANT, CLEANER, DEFAULT_AS_OF, MANAGER, SECURITY
@@ -270,8 +270,8 @@ def add_rentals(rentals: DataFrame, bills: DataFrame, staff: DataFrame,
     kind = code("rental_type")
     r = with_verdict(requests, (~F.coalesce(kind.isin("M", "D"), F.lit(False)), "bad type"),
                      ((kind == "D") & F.col("end_time").isNull(), "no end"))
-    r = number_accepted(r, "request_id", max_of(rentals, "rental_number"), "rental_number")
-    r = number_accepted(r, "request_id", max_of(bills, "billing_number"), "billing_number")
+    r = number_accepted_as(r, "request_id", {"rental_number": max_of(rentals, "rental_number"),
+                                             "billing_number": max_of(bills, "billing_number")})
     r = _first_period(r.withColumn("customer_num", F.get("guests", 0)))
     r = _with_manager(r, staff)
     outcome = (r.where("accepted").select(
@@ -617,10 +617,9 @@ def record_damages(inspections: DataFrame, rentals: DataFrame, bills: DataFrame,
                                   ["rental_number"], F.col("approved_time"), narrow=True)
     r = r.join(bill.select("request_id", "billing_number"), "request_id", "left")
     r = with_verdict(r, (charged & F.col("billing_number").isNull(), "no bill"))
-    dmg = model.damages(inspections)
-    r = number_accepted(r, "request_id", max_of(dmg, "damage_number"), "damage_number")
-    r = number_accepted(r, "request_id", max_of(model.tasks(inspections), "maintenance_number"),
-                        "maintenance_number")
+    r = number_accepted_as(r, "request_id", {
+        "damage_number": max_of(model.damages(inspections), "damage_number"),
+        "maintenance_number": max_of(model.tasks(inspections), "maintenance_number")})
     r = number_lines(r, bills, [F.col("request_id")], active=F.col("accepted") & charged)
     r = r.withColumn("line_name", F.when(F.col("line_number").isNotNull(), F.concat(
         F.lit("Property Damage Fee for "), F.col("category"), F.lit(" objId: "),

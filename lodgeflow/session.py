@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: AQE for runtime re-planning and skew splitting,
@@ -51,16 +50,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def store_reliably(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+def store_reliably(df: DataFrame, job: str = "stored") -> DataFrame:
+    """Write ``df`` as a table in a fresh folder under the shared checkpoint root and
+    return it read back.
 
-    An eager checkpoint of an unpersisted DataFrame computes it twice (once to
-    count, once to write); persisting first makes the write read the computed
-    blocks. The persisted copy is dropped once the checkpoint is written, and
-    the returned DataFrame reads the checkpoint, which survives lost executors.
+    This cuts the lineage in one job (a checkpoint would first materialise the
+    rows, then write them): later steps and any task re-run after a lost
+    executor read the stored rows instead of recomputing them.
     """
-    checkpoint_root(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = held.checkpoint(eager=True)
-    held.unpersist()
-    return stored
+    path = run_folder(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
