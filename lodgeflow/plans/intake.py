@@ -22,6 +22,7 @@ from lodgeflow.operators.intake import (IntakeResult, number_accepted, number_ac
                                         number_lines, with_verdict)
 from lodgeflow.operators.intervals import covering, earliest_covering_bill
 from lodgeflow.operators.numbering import max_of, position_by
+from lodgeflow.operators.ordering import previous_in_order
 from lodgeflow.plans.common import ACCOUNTANT, CLEANER, DEFAULT_AS_OF, MANAGER, SECURITY
 from lodgeflow.sources import model
 
@@ -375,15 +376,15 @@ def previous_readings(all_readings: DataFrame, targets: DataFrame) -> DataFrame:
     (ties: higher reading_number), with its meters.
 
     Readings are first folded to one candidate per (room, time) - the highest
-    reading number - and ``lag`` then runs over distinct times per room, so
-    equal times never see each other.
+    reading number - and the previous candidate is then found over distinct
+    times per room, so equal times never see each other. The lookup spreads a
+    busy room over many tasks (``previous_in_order``) instead of one window.
     """
-    from pyspark.sql import Window
     room = ["branch_number", "room_number"]
     per_time = (all_readings.groupBy(*room, "recorded_time")
                 .agg(F.max(F.struct("reading_number", "electricity_units", "water_units")).alias("top")))
-    w = Window.partitionBy(*room).orderBy("recorded_time")
-    prev = per_time.withColumn("prev", F.lag("top").over(w)).select(*room, "recorded_time", "prev")
+    prev = (previous_in_order(per_time, room, "recorded_time", ["top"])
+            .select(*room, "recorded_time", F.col("prev_top").alias("prev")))
     return targets.join(prev, [*room, "recorded_time"], "left").select(
         *targets.columns,
         F.col("prev.reading_number").alias("previous_reading_number"),

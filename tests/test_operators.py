@@ -97,3 +97,17 @@ def test_verdict_takes_first_failing_reason(spark):
     got = sorted(tuple(r) for r in with_verdict(df, (F.col("a").isNull(), "no a"), (F.col("b").isNull(), "no b"))
                  .select("id", "reason", "accepted").collect())
     assert got == [(1, "no a", False), (2, "no b", False), (3, None, True)]
+
+
+def test_previous_in_order_matches_a_window_even_for_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from lodgeflow.operators.ordering import previous_in_order
+    rnd = random.Random(5)
+    rows = [(1, t, rnd.randint(0, 99)) for t in rnd.sample(range(100000), 3000)]  # one hot group
+    rows += [(g, t, rnd.randint(0, 99)) for g in range(2, 40) for t in rnd.sample(range(1000), 5)]
+    df = spark.createDataFrame(rows, "g long, t long, v long").repartition(11)
+    got = {(r.g, r.t): r.prev_v for r in previous_in_order(df, ["g"], "t", ["v"]).collect()}
+    want = {(r.g, r.t): r.p for r in df.select(
+        "g", "t", F.lag("v").over(Window.partitionBy("g").orderBy("t")).alias("p")).collect()}
+    assert got == want
