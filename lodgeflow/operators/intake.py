@@ -34,7 +34,7 @@ def first_reason(*checks: tuple[Column, str]) -> Column:
 
 
 def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
-    """Add ``reason`` (first failing check) and ``accepted``, and persist the judged batch.
+    """Add ``reason`` (first failing check) and ``accepted``, and store the judged batch.
 
     The batch is written to the shared checkpoint folder here, once: the
     lookups behind the verdict run a single time, every id and table written
@@ -46,27 +46,24 @@ def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
     return store_reliably(judged, "judged_batch")
 
 
-def number_accepted_as(df: DataFrame, key: str, sequences: dict[str, Column]) -> DataFrame:
-    """Like ``number_accepted`` for several id columns that follow the same request order
-    (``{out: base_max}``): positions are computed once and offset per sequence."""
-    acc = df.where(F.col("accepted")).select(key)
-    pos = position_by(acc, key, "_acc_pos").select(
-        key, *[(F.coalesce(base, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out)
-               for out, base in sequences.items()])
-    return df.join(pos, key, "left")
-
-
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:
     """Give accepted rows ``out`` = ``base_max`` + position by ``key`` among accepted rows;
     rejected rows get null.
 
-    ``df`` is a judged batch (see ``with_verdict``), already persisted, so the
+    ``df`` is a judged batch (see ``with_verdict``), already stored, so the
     positions are computed from stored rows - cheaply, and the same every time
     a later step (line numbering, each table's new rows) reads them.
     """
+    return number_accepted_as(df, key, {out: base_max})
+
+
+def number_accepted_as(df: DataFrame, key: str, sequences: dict[str, Column]) -> DataFrame:
+    """``number_accepted`` for several id columns that follow the same request order
+    (``{out: base_max}``): positions are computed once and offset per sequence."""
     acc = df.where(F.col("accepted")).select(key)
     pos = position_by(acc, key, "_acc_pos").select(
-        key, (F.coalesce(base_max, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out))
+        key, *[(F.coalesce(base, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out)
+               for out, base in sequences.items()])
     return df.join(pos, key, "left")
 
 
