@@ -432,23 +432,31 @@ def feedback_status(guests: DataFrame) -> DataFrame:
 
 
 def _merged_nights(rentals: DataFrame) -> DataFrame:
-    """Disjoint night ranges [first_night, end_night) per room, merged over all periods.
+    """Disjoint night ranges [first_night, end_night) per room and calendar month.
 
     A night belongs to the date it starts, so a period from the 1st 16:00 to the
-    4th 11:00 holds the nights of the 1st, 2nd and 3rd. Overlapping or touching
-    periods of a room (rooms may be double-booked) merge, so no night counts
-    twice. The merge is a window per room, whose history is bounded.
+    4th 11:00 holds the nights of the 1st, 2nd and 3rd. Each period is first cut
+    at month boundaries; overlapping or touching pieces of a room-month (rooms
+    may be double-booked) then merge, so no night counts twice. The merge is a
+    window per (room, month), so even a room with very many bookings spreads
+    over as many groups as it has months.
     """
     room = ["branch_number", "room_number"]
+    one_month = F.expr("INTERVAL 1 MONTH")
     p = (model.periods(rentals)
          .select(*room, F.to_date("start_time").alias("ds"), F.to_date("end_time").alias("de"))
-         .where(F.col("de") > F.col("ds")))
-    w = Window.partitionBy(*room).orderBy("ds", "de")
-    reach = F.max("de").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = p.withColumn("_new", F.when(reach.isNull() | (F.col("ds") > reach), 1).otherwise(0))
+         .where(F.col("de") > F.col("ds"))
+         .withColumn("month_start", F.explode(F.sequence(
+             F.trunc("ds", "month"), F.trunc(F.date_sub("de", 1), "month"), one_month)))
+         .select(*room, "month_start",
+                 F.greatest("ds", "month_start").alias("cs"),
+                 F.least("de", F.add_months("month_start", 1)).alias("ce")))
+    w = Window.partitionBy(*room, "month_start").orderBy("cs", "ce")
+    reach = F.max("ce").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = p.withColumn("_new", F.when(reach.isNull() | (F.col("cs") > reach), 1).otherwise(0))
     grouped = starts.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (grouped.groupBy(*room, "_grp")
-            .agg(F.min("ds").alias("first_night"), F.max("de").alias("end_night"))
+    return (grouped.groupBy(*room, "month_start", "_grp")
+            .agg(F.min("cs").alias("first_night"), F.max("ce").alias("end_night"))
             .drop("_grp"))
 
 
@@ -457,16 +465,12 @@ def branch_occupancy(branches: DataFrame, rentals: DataFrame) -> DataFrame:
 
     Occupied nights come from rental periods (each room-night counted once);
     available nights are the branch's rooms times the days of the month. One
-    row per (branch, month) with an occupied night. Each merged night range is
-    split only by the months it touches, so the work grows with periods, not
-    with nights.
+    row per (branch, month) with an occupied night. Periods are cut at month
+    boundaries and merged per room-month, so the work grows with periods and
+    the months they span, not with nights.
     """
-    one_month = F.expr("INTERVAL 1 MONTH")
-    spans = _merged_nights(rentals).withColumn("month_start", F.explode(F.sequence(
-        F.trunc("first_night", "month"), F.trunc(F.date_sub("end_night", 1), "month"), one_month)))
-    month_end = F.add_months("month_start", 1)
-    nights = F.datediff(F.least("end_night", month_end), F.greatest("first_night", "month_start"))
-    occupied = (spans.groupBy("branch_number", "month_start")
+    nights = F.datediff("end_night", "first_night")
+    occupied = (_merged_nights(rentals).groupBy("branch_number", "month_start")
                 .agg(F.sum(nights).cast("long").alias("occupied_nights")))
     rooms = branches.select("branch_number", F.size("rooms").cast("long").alias("rooms"))
     days = F.dayofmonth(F.last_day("month_start")).cast("long")
