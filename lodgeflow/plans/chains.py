@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 from lodgeflow.operators.intake import IntakeResult
 from lodgeflow.plans import cleanup
 from lodgeflow.sources import model
+from lodgeflow.sources.store import path_exists
 from lodgeflow.sources.tables import Tables
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name, path in written.items()]

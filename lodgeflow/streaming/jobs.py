@@ -18,7 +18,7 @@ from lodgeflow.operators.intake import number_lines
 from lodgeflow.operators.intervals import earliest_covering_bill
 from lodgeflow.plans import intake
 from lodgeflow.sources import model
-from lodgeflow.sources.store import write_batch
+from lodgeflow.sources.store import path_exists, write_batch
 
 
 def table_stream(spark: SparkSession, source: str, like: str, files_per_batch: int = 1) -> DataFrame:
@@ -35,12 +35,10 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _batches(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    """Every batch folder written under ``path`` (None before the first batch writes one)."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.option("basePath", path).parquet(f"{path}/batch=*")
 
 
 # Stock on hand
