@@ -7,8 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A run of digits, lower-case a-z and every character beyond ASCII.
+#: A run of digits, lower-case a-z and every character beyond ASCII; and what lies between such runs.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -22,5 +23,8 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The words of a text in order, A-Z in lower case; none for null."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    """The words of a text in order, A-Z in lower case; none for null.
+
+    Splitting between words reads a text once, where `regexp_extract_all` copies it for every match.
+    """
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
