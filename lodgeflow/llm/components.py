@@ -1,0 +1,36 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lodgeflow.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`node` and `root` (its component's smallest node) for every node of `links` (columns a, b).
+
+    Nodes are re-linked to the smallest node they can see, alternately from their larger and from
+    their smaller neighbours, until each component is a star around its smallest node. The number
+    of links never grows, and steps grow with the logarithm of a component's size. Each step
+    is checkpointed in the shared folder, so a lost executor repeats one step at most.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    seen = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lows = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(lows, "a")
+        edges = (
+            small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+            .select("e.*").where("a != b").distinct().checkpoint()
+        )
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == seen:
+            roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+        seen = now

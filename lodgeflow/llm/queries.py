@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import contamination, licenses
+from lodgeflow.llm import contamination, licenses, lines, simhash, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat passages of benchmark items."""
     return contamination.contamination_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near copies of every document."""
+    return simhash.near_duplicate_report(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth embedding."""
+    return topk.top_k(_table(spark, tables_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document once lines held by many documents are dropped."""
+    return lines.line_dedup_report(_table(spark, tables_dir, "documents"))
