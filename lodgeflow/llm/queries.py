@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import contamination, licenses, lines, simhash, topk
+from lodgeflow.llm import contamination, languages, licenses, lines, personal_data, simhash, tokens, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.license_report(_table(spark, tables_dir, "documents"))
@@ -34,3 +41,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document once lines held by many documents are dropped."""
     return lines.line_dedup_report(_table(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, cards and phone numbers in every document."""
+    return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text."""
+    return tokens.encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model()).drop("text")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return languages.language_report(_table(spark, tables_dir, "documents"), piece_model())
