@@ -45,6 +45,18 @@ class Edges:
         return map(slice, self.cuts[:-1], self.cuts[1:])
 
 
+def suffix_order(keys: np.ndarray) -> np.ndarray:
+    """Order of suffixes given as rows of bytes: by their first eight, then the rest where those are equal."""
+    words = keys.view(">u8").astype(np.uint64)
+    order = np.argsort(words[:, 0])
+    first = words[order, 0]
+    same = first[1:] == first[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False))
+    some = order[tied]
+    order[tied] = some[np.lexsort(words[some].T[::-1])]
+    return order
+
+
 class PieceIndex:
     def __init__(self, pieces: Sequence[str | None]):
         known = [(i, p) for i, p in enumerate(pieces) if p]
@@ -53,10 +65,10 @@ class PieceIndex:
         self.code[[ord(c) for c in chars]] = np.arange(1, len(chars) + 1)
         self.ids = np.array([i for i, _ in known])
         self.sizes = np.array([len(p) for _, p in known])
-        self.width = int(self.sizes.max())
-        keys = [self._codes(p).astype(">u2").tobytes() for _, p in known]
-        self.low = np.array(keys, dtype=f"S{2 * self.width}")
-        self.high = np.array([k.ljust(2 * self.width, b"\xff") for k in keys], dtype=f"S{2 * self.width}")
+        self.width = -(-int(self.sizes.max()) // 8) * 8
+        self.chars = np.zeros((len(known), self.width), np.uint16)
+        for row, (_, p) in zip(self.chars, known, strict=True):
+            row[: len(p)] = self._codes(p)
         single = {p for _, p in known if len(p) == 1}
         self.alone = np.array([False, *(c in single for c in chars), False])
 
@@ -68,18 +80,27 @@ class PieceIndex:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         codes = self._codes("\0".join(words) + "\0")
         codes[np.cumsum(lengths + 1) - 1] = 0
-        padded = np.concatenate([codes, np.zeros(self.width, np.uint16)]).astype(">u2")
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.width)[: len(codes)]).view(self.low.dtype).ravel()
-        order = np.argsort(suffixes)
-        suffixes = suffixes[order]
-        low, high = np.searchsorted(suffixes, self.low), np.searchsorted(suffixes, self.high, "right")
-        counts = high - low
+        # Codes of this batch's own alphabet mostly take one byte; pieces with other characters cannot occur.
+        used = np.zeros(len(self.alone), bool)
+        used[codes] = used[0] = True
+        kind = np.dtype("u1" if used.sum() < 255 else ">u2")
+        local = np.where(used, np.cumsum(used) - 1, 0).astype(kind)
+        here = np.flatnonzero(used[self.chars].all(axis=1))
+        sizes, low = self.sizes[here], local[self.chars[here]]
+        high = np.where(np.arange(self.width) < sizes[:, None], low, np.iinfo(kind).max).astype(kind)
+        padded = np.concatenate([local[codes], np.zeros(self.width, kind)]).astype(kind)
+        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.width)[: len(codes)])
+        order = suffix_order(suffixes)
+        as_text = f"S{kind.itemsize * self.width}"
+        ordered = suffixes.view(as_text).ravel()[order]
+        low = np.searchsorted(ordered, low.view(as_text).ravel())
+        counts = np.searchsorted(ordered, high.view(as_text).ravel(), "right") - low
         start = order[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]
         lone = np.flatnonzero(~self.alone[codes] & (codes > 0))
         return Edges(
             np.concatenate([start, lone]),
-            np.concatenate([start + np.repeat(self.sizes, counts), lone + 1]),
-            np.concatenate([np.repeat(self.ids, counts), np.full(len(lone), -1)]),
+            np.concatenate([start + np.repeat(sizes, counts), lone + 1]),
+            np.concatenate([np.repeat(self.ids[here], counts), np.full(len(lone), -1)]),
             lengths,
         )
 
