@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import contamination, languages, licenses, lines, personal_data, simhash, tokens, topk
+from lodgeflow.llm import contamination, languages, licenses, lines, personal_data, repeats, simhash, tokens, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return languages.language_report(_table(spark, tables_dir, "documents"), piece_model())
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document once long strings that stand earlier in the corpus are removed."""
+    return repeats.repeats_report(_table(spark, tables_dir, "documents"))
