@@ -166,23 +166,39 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            held, size = [], 0
             for doc, t in zip(batch["doc"], batch["text"], strict=True):
                 data = t.encode("utf-8", "surrogatepass")
-                places, hashes = anchors(data, length)
-                around = [sides(data, p, length) for p in places.tolist()]
-                shared = np.fromiter((xxhash.xxh3_64_intdigest(b"%d," % len(a) + a + b) for a, b in around), np.uint64, len(around)).view(np.int64)
-                yield pd.DataFrame({"gram": hashes, "sides": shared, "doc": doc, "at": places.astype(np.int32), "before": [len(a) for a, _ in around], "after": [len(b) for _, b in around]})
-
-    found = source.mapInPandas(find, "gram long, sides long, doc long, at int, before int, after int")
+                places, grams = anchors(data, length)
+                before, after = np.minimum(places, length - GRAM), np.minimum(len(data) - places, length)
+                cuts = zip((places - before).tolist(), (places + after).tolist(), before.tolist(), strict=True)
+                shared = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b], n) for a, b, n in cuts), np.uint64, len(places)).view(np.int64)
+                # The same sides again in one text are known to repeat; a key of their own spreads them over tasks.
+                within = np.ones(len(places), bool)
+                within[np.unique(shared, return_index=True)[1]] = False
+                grams = np.where(within, grams ^ (places + 1) * 0x9E3779B97F4A7C1, grams)
+                held.append((grams, shared, np.full(len(places), doc), places, before, after, within))
+                size += len(places)
+                if size > 100_000:
+                    yield frame(held)
+                    held, size = [], 0
+            if held:
+                yield frame(held)
+
+    def frame(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        columns = map(np.concatenate, zip(*held, strict=True))
+        return pd.DataFrame(dict(zip(("gram", "sides", "doc", "at", "before", "after", "within"), columns, strict=True)))
+
+    found = source.mapInPandas(find, "gram long, sides long, doc long, at int, before int, after int, within boolean")
     group = Window.partitionBy("gram")
     earlier = F.lag("sides").over(group.orderBy("sides", "doc", "at"))
     known = store_reliably(
         found.select("*", earlier.alias("earlier"), F.min("sides").over(group).alias("low"), F.max("sides").over(group).alias("high"))
-        .withColumn("again", F.coalesce(F.col("earlier") == F.col("sides"), F.lit(False)))
-        .where("again OR low != high").drop("earlier", "low", "high", "sides"),
+        .withColumn("again", F.col("within") | F.coalesce(F.col("earlier") == F.col("sides"), F.lit(False)))
+        .where("again OR low != high").drop("earlier", "low", "high", "sides", "within"),
         "anchors",
     )
-    whole = known.where("again AND before + after >= " + str(length)).select("doc", (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
+    whole = known.where("again AND before + after >= " + str(length)).select("doc", (F.col("at") - F.col("before")).cast("int").alias("start"), (F.col("at") + F.col("after")).cast("int").alias("end"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
