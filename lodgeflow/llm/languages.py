@@ -77,8 +77,10 @@ def learn_languages(docs: DataFrame, model: str, docs_per_language: int = 150, t
     the text. Rows without a text or a label are left out.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    cut = labelled.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= docs_per_language).groupBy("lang").agg(F.max("hash").alias("most"))
+    # First within parts of a language, so that a common one spreads over tasks; the second pick sees a bounded number of rows.
+    part, whole = (F.row_number().over(Window.partitionBy("lang", *more).orderBy("hash")) for more in (["part"], []))
+    few = labelled.select("lang", "hash", F.pmod("hash", F.lit(61)).alias("part")).distinct().withColumn("place", part).where(F.col("place") <= docs_per_language)
+    cut = few.withColumn("place", whole).where(F.col("place") <= docs_per_language).groupBy("lang").agg(F.max("hash").alias("most"))
     cuts = {r["lang"]: r["most"] for r in cut.collect()}  # a row per language
     if not cuts:
         return [], np.zeros((1, 0))

@@ -111,7 +111,7 @@ class WordTable:
     `compute` takes distinct words of about `BATCH_CHARS` characters together and returns one value per word.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], room: int = 800_000):
+    def __init__(self, compute: Callable[[list[str]], Sequence], room: int = 400_000):
         self.compute, self.room = compute, room
         self.known: dict[str, object] = {}
 
