@@ -13,7 +13,7 @@ import sentencepiece
 
 SPACE = "▁"  # stands for a space in model files
 #: Characters whose suffixes are sorted at once.
-BATCH_CHARS = 1_000_000
+BATCH_CHARS = 300_000
 
 
 def load_pieces(model: str) -> tuple[list[str | None], np.ndarray, list[int]]:
@@ -111,7 +111,7 @@ class WordTable:
     `compute` takes distinct words of about `BATCH_CHARS` characters together and returns one value per word.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], room: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], Sequence], room: int = 250_000):
         self.compute, self.room = compute, room
         self.known: dict[str, object] = {}
 
