@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.operators.intake import commit_intake
 from lodgeflow.plans import audits, cleanup, followups, intake, lookups, reports
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.session import run_folder
+from lodgeflow.sources.store import write_new
 from lodgeflow.sources.tables import Tables
 from lodgeflow.streaming import jobs as streams
 
@@ -220,7 +222,9 @@ def role_roster(spark: SparkSession, path: str) -> DataFrame:
 
 def backfill_maintenance_requester(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return cleanup.backfill_maintenance_requester(t.inspections, t.staff)
+    tasks = write_new(cleanup.backfill_maintenance_requester(t.inspections, t.staff), run_folder(spark, "requesters"))
+    write_new(tasks.where("violation"), run_folder(spark, "requester_violations"))
+    return tasks
 
 
 def cap_customer_phones(spark: SparkSession, path: str) -> DataFrame:
@@ -233,7 +237,8 @@ def cap_employee_phones(spark: SparkSession, path: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, path: str) -> DataFrame:
     readings = _t(spark, path).meter_readings
-    return cleanup.conform_schema(readings, cleanup.meter_readings_v2_schema(readings))
+    widened = cleanup.conform_schema(readings, cleanup.meter_readings_v2_schema(readings))
+    return write_new(widened, run_folder(spark, "meter_readings"))
 
 
 def relabel_entry_sample(spark: SparkSession, path: str) -> DataFrame:
@@ -319,7 +324,8 @@ def audit_constraints(spark: SparkSession, path: str) -> DataFrame:
 
 def open_rental_periods(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return intake.open_rental_periods(t.rentals, t.bills, t.staff).outcome
+    result = intake.open_rental_periods(t.rentals, t.bills, t.staff)
+    return commit_intake(result, run_folder(spark, "open_rental_periods"), "open_rental_periods", "1").outcome
 
 
 # Streams (each run keeps its checkpoint and output under the shared checkpoint folder)

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.numbering import position_by
 from lodgeflow.session import store_reliably
+from lodgeflow.sources.store import path_exists
 
 
 @dataclass
 class IntakeResult:
     """What an intake run produced: one outcome row per request, and the new rows to
-    append to each table (only from accepted requests)."""
+    append to each table (only from accepted requests). ``requests`` is what was asked, where an
+    outcome lists something else (rooms, objects, accepted rows)."""
 
     outcome: DataFrame
     new_rows: dict[str, DataFrame] = field(default_factory=dict)
+    requests: DataFrame | None = None
 
 
 def first_reason(*checks: tuple[Column, str]) -> Column:
@@ -105,16 +108,26 @@ def number_lines(df: DataFrame, bills: DataFrame, order: list[Column | str],
     return live.unionByName(idle).drop("_active", "_top_line")
 
 
-def commit_intake(result: IntakeResult, root: str, job: str, run_id: str) -> DataFrame:
-    """Persist an intake run: the numbered outcome first, then each table's new rows.
+def commit_intake(result: IntakeResult, root: str, job: str, run_id: str) -> IntakeResult:
+    """Store an intake run and return it as stored: the outcome first, then each table's new
+    rows, then a done marker that holds the number of requests.
 
-    Every write lands in ``<root>/<table>/run=<run_id>``; a retry of the same run
-    overwrites its own folders, so a stop and restart never duplicates rows,
-    and the ids read back from the stored outcome are the ones first assigned.
+    Every write lands in a folder of this job and run, so a retry after a stop replaces what
+    the stopped attempt left and never adds rows twice. A run that is done is only read back.
     """
     spark = result.outcome.sparkSession
-    outcome_path = f"{root}/{job}_outcome/run={run_id}"
-    result.outcome.write.mode("overwrite").parquet(outcome_path)
-    for table, rows in result.new_rows.items():
-        rows.write.mode("overwrite").parquet(f"{root}/{table}/run={run_id}")
-    return spark.read.parquet(outcome_path)
+    paths = {name: f"{root}/{name}/job={job}/run={run_id}" for name in result.new_rows}
+    outcome, done = f"{root}/{job}_outcome/run={run_id}", done_marker(root, job, run_id)
+    if not path_exists(spark, f"{done}/_SUCCESS"):
+        result.outcome.write.mode("overwrite").parquet(outcome)
+        for name, rows in result.new_rows.items():
+            rows.write.mode("overwrite").parquet(paths[name])
+        asked = result.outcome if result.requests is None else result.requests
+        asked.agg(F.count(F.lit(1)).alias("requests")).write.mode("overwrite").parquet(done)
+    return IntakeResult(spark.read.parquet(outcome), {n: spark.read.parquet(p) for n, p in paths.items()},
+                        result.requests)
+
+
+def done_marker(root: str, job: str, run_id: str) -> str:
+    """Folder that exists, complete, once a job of a run has stored everything."""
+    return f"{root}/_done/job={job}/run={run_id}"

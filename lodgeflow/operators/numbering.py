@@ -4,7 +4,8 @@ A global ``row_number()`` moves every row to one task. Instead the keys are
 range-partitioned, numbered within each partition, and shifted by the running
 count of the partitions before them. The table of per-partition counts has one
 row per shuffle partition, so broadcasting it is bounded by the partition
-count, not by the data.
+count, not by the data. The numbered keys are stored once before they are counted:
+range partitioning samples its bounds, and two readings of it need not agree.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.session import store_reliably
+
 
 def position_by(df: DataFrame, key: str | list[str], out: str = "position") -> DataFrame:
     """Add ``out`` = 1-based position of each row when ``df`` is ordered by unique ``key``
@@ -23,9 +26,9 @@ def position_by(df: DataFrame, key: str | list[str], out: str = "position") -> D
     keys = (df.select(F.col(key).alias("_pos_key"))
             .repartitionByRange("_pos_key")
             .withColumn("_pos_part", F.spark_partition_id()))
-    local = keys.withColumn(
-        "_pos_local", F.row_number().over(Window.partitionBy("_pos_part").orderBy("_pos_key")))
-    counts = keys.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
+    local = store_reliably(keys.withColumn(
+        "_pos_local", F.row_number().over(Window.partitionBy("_pos_part").orderBy("_pos_key"))), "positions")
+    counts = local.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     offsets = counts.select(
         "_pos_part",
         (F.sum("_pos_n").over(Window.orderBy("_pos_part")) - F.col("_pos_n")).alias("_pos_before"))
@@ -50,7 +53,3 @@ def max_of(df: DataFrame, column: str) -> Column:
     """Scalar subquery: the largest ``column`` in ``df`` (0 when empty)."""
     return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0))
 
-
-def rank_within(df: DataFrame, group: list[str], order: list[Column | str], out: str) -> DataFrame:
-    """1-based row number inside each group (groups are small: lines of one bill, readings of one room)."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))

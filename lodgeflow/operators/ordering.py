@@ -15,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgeflow.session import store_reliably
+
 
 def previous_in_order(df: DataFrame, group: list[str], order: str, carry: list[str],
                       prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each ``c`` in ``carry``: its value on the row just before in
     ``order`` within the same ``group`` (null for a group's first row).
 
-    Rows must be unique per (group, order).
+    Rows must be unique per (group, order). The partitioned rows are stored once, so both
+    readings below see the same partitions.
     """
-    ranged = (df.repartitionByRange(*group, order)
-              .withColumn("_lag_part", F.spark_partition_id()))
+    ranged = store_reliably(df.repartitionByRange(*group, order)
+                            .withColumn("_lag_part", F.spark_partition_id()), "ordered")
     w = Window.partitionBy("_lag_part", *group).orderBy(order)
     local = ranged.select(
         "*", F.row_number().over(w).alias("_lag_rn"),

@@ -9,11 +9,12 @@ its own folders instead of adding rows twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.intake import IntakeResult
+from lodgeflow.operators.intake import IntakeResult, commit_intake, done_marker
 from lodgeflow.plans import cleanup
 from lodgeflow.sources import model
 from lodgeflow.sources.store import path_exists
@@ -130,20 +131,21 @@ def run_intake_chain(spark: SparkSession, steps: list[Step], out_root: str, run_
     """
     summaries = []
     for job, make in steps:
-        outcome_path = f"{out_root}/{job}_outcome/run={run_id}"
-        done_path = f"{out_root}/_done/job={job}/run={run_id}"
-        if not path_exists(spark, f"{done_path}/_SUCCESS"):
-            result = make()
-            result.outcome.write.mode("overwrite").parquet(outcome_path)
-            for table, rows in result.new_rows.items():
-                rows.write.mode("overwrite").parquet(f"{out_root}/{table}/job={job}/run={run_id}")
-            spark.range(1).write.mode("overwrite").parquet(done_path)
-        stored = spark.read.parquet(outcome_path)
-        accepted = (F.sum(F.col("accepted").cast("long")) if "accepted" in stored.columns
+        done = done_marker(out_root, job, run_id)
+        if not path_exists(spark, f"{done}/_SUCCESS"):
+            commit_intake(make(), out_root, job, run_id)
+        stored = spark.read.parquet(f"{out_root}/{job}_outcome/run={run_id}")
+        accepted = (F.coalesce(F.sum(F.col("accepted").cast("long")), F.lit(0)) if "accepted" in stored.columns
                     else F.count(F.lit(1)))
-        summaries.append(stored.agg(F.count(F.lit(1)).alias("requests"), accepted.alias("accepted"))
+        summaries.append(spark.read.parquet(done).crossJoin(stored.agg(accepted.alias("accepted")))
                          .select(F.lit(job).alias("job"), "requests", "accepted"))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def stored_rows(spark: SparkSession, out_root: str, run_id: str, jobs: list[str], table: str) -> DataFrame | None:
+    """Rows that finished steps of a run stored for ``table``; None when there are none. What a
+    stopped step left behind is not read, so its retry gives the same ids again."""
+    paths = [f"{out_root}/{table}/job={job}/run={run_id}" for job in jobs
+             if path_exists(spark, f"{done_marker(out_root, job, run_id)}/_SUCCESS")]
+    parts = [spark.read.parquet(p) for p in paths if path_exists(spark, p)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None

@@ -367,7 +367,10 @@ def bill_utilities(history: DataFrame, requests: DataFrame, rentals: DataFrame,
     lines = _pending_line(out.where(F.col("line_number").isNotNull()), F.col("line_name"),
                           F.col("charge"), F.col("recorded_time"), line_number=F.col("line_number"))
     costs = link_utility_readings(outcome)
-    return IntakeResult(outcome, {"meter_readings": new, "bill_lines": lines,
+    kept = (requests.dropDuplicates(["reading_number"])
+            .join(outcome.where("accepted").select("reading_number"), "reading_number", "left_semi")
+            .select(*requests.columns))
+    return IntakeResult(outcome, {"meter_readings": kept, "bill_lines": lines,
                                   "utility_costs": costs})
 
 
@@ -500,7 +503,7 @@ def add_routine_services(room_services: DataFrame, rentals: DataFrame, requests:
 def withdraw_supplies(stock_entries: DataFrame, staff: DataFrame, requests: DataFrame,
                       as_of: dt.datetime = DEFAULT_AS_OF) -> IntakeResult:
     """Record withdrawals at the first recorder's branch under its lowest-numbered
-    accountant, with one to five recorders. Stock is not checked."""
+    accountant, with all their recorders. Stock is not checked."""
     first = requests.select("request_id", F.get("recorders", 0).alias("_first"))
     branch = staff.select(F.col("employee_num").alias("_first"), "branch_number")
     acc = model.lowest_role_holder(staff, ACCOUNTANT, "accountant_num")
@@ -508,7 +511,7 @@ def withdraw_supplies(stock_entries: DataFrame, staff: DataFrame, requests: Data
          .join(branch, "_first", "left").join(acc, "branch_number", "left"))
     r = with_verdict(r, (F.col("accountant_num").isNull(), "no accountant"))
     r = number_accepted(r, "request_id", max_of(stock_entries, "entry_number"), "entry_number")
-    recorders = F.filter(F.array_distinct(F.slice("recorders", 1, 5)), lambda e: e.isNotNull())
+    recorders = F.filter(F.array_distinct("recorders"), lambda e: e.isNotNull())
     outcome = r.select("request_id", "entry_number", "branch_number", "accountant_num",
                        F.size(recorders).alias("recorder_count"), "accepted", "reason")
     a = r.where("accepted")
@@ -544,9 +547,10 @@ def purchase_lines(stock_entries: DataFrame, wanted: DataFrame | None = None) ->
             .groupBy("purchasing_number", "line_number").agg(F.min("p").alias("p")))
 
 
-def receive_purchases(stock_entries: DataFrame, staff: DataFrame, requests: DataFrame) -> IntakeResult:
+def receive_purchases(stock_entries: DataFrame, staff: DataFrame, requests: DataFrame,
+                      as_of: dt.datetime = DEFAULT_AS_OF) -> IntakeResult:
     """Turn received lines of resupply purchases into P ledger entries at the requester's
-    branch, with every buyer as a recorder."""
+    branch, stamped with the run time, with every buyer as a recorder."""
     lines = purchase_lines(stock_entries, requests)
     where = staff.select(F.col("employee_num").alias("_req"), F.col("branch_number").alias("_branch"))
     r = (requests.join(lines, ["purchasing_number", "line_number"], "left")
@@ -562,7 +566,9 @@ def receive_purchases(stock_entries: DataFrame, staff: DataFrame, requests: Data
                        F.col("p.line_quantity").alias("quantity"),
                        F.size(buyers).alias("recorder_count"), "accepted", "reason")
     a = r.where("accepted")
-    entries = a.select("entry_number", F.lit("P").alias("entry_type"),
+    described = F.format_string("Purchase %d line %d received", "purchasing_number", "line_number")
+    entries = a.select("entry_number", described.alias("description"), ts(as_of).alias("overseen_time"),
+                       F.lit("P").alias("entry_type"),
                        F.col("p.supply_number").alias("supply_number"),
                        F.col("p.line_quantity").alias("quantity"), "accountant_num",
                        F.col("_branch").alias("branch_number"), "purchasing_number", "line_number")
@@ -593,11 +599,11 @@ def add_inspections(inspections: DataFrame, rentals: DataFrame, requests: DataFr
 
 
 def add_maintenance_tasks(inspections: DataFrame, requests: DataFrame) -> IntakeResult:
-    """Open 'Not Started' tasks linked to one to five room objects; the first is required."""
+    """Open 'Not Started' tasks linked to all their room objects; the first is required."""
     r = with_verdict(requests, ((F.size("objects") == 0) | F.get("objects", 0).isNull(), "no object"))
     r = number_accepted(r, "request_id", max_of(model.tasks(inspections), "maintenance_number"),
                         "maintenance_number")
-    objs = F.filter(F.array_distinct(F.slice("objects", 1, 5)), lambda o: o.isNotNull())
+    objs = F.filter(F.array_distinct("objects"), lambda o: o.isNotNull())
     links = (r.where("accepted")
              .select("request_id", "maintenance_number", F.explode(objs).alias("object_number"),
                      F.lit("Not Started").alias("status")))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgeflow.session import store_reliably
 
 
 def write_new(df: DataFrame, path: str) -> DataFrame:
@@ -15,9 +18,15 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Append ``rows`` to the Parquet table at ``path`` and return the rows as stored."""
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """Append ``rows`` to the Parquet table at ``path``, with its columns and types, and return the
+    appended rows."""
+    spark = rows.sparkSession
+    table = spark.read.parquet(path)
+    missing = [f.name for f in table.schema if f.name not in rows.columns]
+    fitted = store_reliably(rows.select(*[
+        (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in table.schema]), "appended")
+    fitted.write.mode("append").parquet(path)
+    return fitted
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -29,10 +38,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the path's own file system (local, HDFS, object store)."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

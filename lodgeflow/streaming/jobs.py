@@ -21,7 +21,11 @@ from lodgeflow.sources import model
 from lodgeflow.sources.store import path_exists, write_batch
 
 
-def table_stream(spark: SparkSession, source: str, like: str, files_per_batch: int = 1) -> DataFrame:
+#: Files a micro-batch reads at most.
+FILES_PER_BATCH = 256
+
+
+def table_stream(spark: SparkSession, source: str, like: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files matching ``source`` (a folder or a glob), with the schema of
     the table at ``like``; ``files_per_batch`` bounds each micro-batch."""
     schema = spark.read.parquet(like).schema
@@ -68,14 +72,14 @@ def _with_on_hand(state: DataFrame) -> DataFrame:
 
 
 def stock_on_hand_stream(spark: SparkSession, source: str, like: str, checkpoint: str,
-                         out: str) -> DataFrame:
+                         out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep each branch's on-hand quantity per supply current as ledger entries stream in.
 
     Dedup and sums are Spark streaming state (restored from ``checkpoint`` on
     restart, so nothing is counted twice); every batch writes the complete
     state as a snapshot, and the latest snapshot is returned.
     """
-    state = on_hand_state(table_stream(spark, source, like))
+    state = on_hand_state(table_stream(spark, source, like, files_per_batch))
     writer = (state.writeStream.outputMode("complete")
               .foreachBatch(lambda df, batch_id: write_batch(df, out, batch_id)))
     _run(writer, checkpoint)
@@ -103,7 +107,7 @@ def rental_periods_batch(rentals: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def rental_period_stream(spark: SparkSession, source: str, like: str, staff: DataFrame,
-                         bills: DataFrame, checkpoint: str, out: str) -> DataFrame:
+                         bills: DataFrame, checkpoint: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Open the first period, bill and Pending 'Rental Fee' line of each arriving rental.
 
     Each micro-batch numbers its bills after the stored bills and every earlier
@@ -131,7 +135,7 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
         finally:
             numbered.unpersist()
 
-    writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
+    writer = table_stream(spark, source, like, files_per_batch).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
     done = _batches(spark, f"{out}/periods")
     if done is None:
@@ -174,7 +178,7 @@ def price_readings(readings: DataFrame, rentals: DataFrame, electricity_rate: fl
 
 def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals: DataFrame,
                            checkpoint: str, out: str, electricity_rate: float = 8.0,
-                           water_rate: float = 22.0, bills: DataFrame | None = None) -> DataFrame:
+                           water_rate: float = 22.0, bills: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Price meter readings as they stream in, late and re-sent ones included.
 
     Each micro-batch stores its new readings, then re-prices only the rooms it
@@ -189,22 +193,24 @@ def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals:
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["reading_number"]).withColumn("room_bucket", _room_bucket())
+        buckets = [r[0] for r in fresh.select("room_bucket").distinct().collect()]
         stored = _batches(spark, f"{out}/readings")
         if stored is not None:
-            seen = stored.where(F.col("batch") < batch_id).select("room_bucket", "reading_number")
+            seen = stored.where((F.col("batch") < batch_id) & F.col("room_bucket").isin(buckets)).select("room_bucket", "reading_number")
             fresh = fresh.join(seen, ["room_bucket", "reading_number"], "left_anti")
-        (fresh.repartition("room_bucket").write.mode("overwrite").partitionBy("room_bucket")
+        # Readings of one bucket, or one busy room, are written by several tasks.
+        (fresh.repartition("room_bucket", F.pmod("reading_number", F.lit(8))).write.mode("overwrite").partitionBy("room_bucket")
          .parquet(f"{out}/readings/batch={batch_id}"))
-        touched = (spark.read.parquet(f"{out}/readings/batch={batch_id}")
+        # The schema is given because a batch of re-sent readings writes no file.
+        touched = (spark.read.schema(fresh.schema).parquet(f"{out}/readings/batch={batch_id}")
                    .select("room_bucket", "branch_number", "room_number").distinct())
-        buckets = [r[0] for r in touched.select("room_bucket").distinct().collect()]
         history = (_batches(spark, f"{out}/readings")
                    .where((F.col("batch") <= batch_id) & F.col("room_bucket").isin(buckets)).drop("batch"))
         rooms = history.join(touched, ["room_bucket", "branch_number", "room_number"], "left_semi")
         write_batch(price_readings(rooms.drop("room_bucket"), rentals, electricity_rate, water_rate),
                     f"{out}/priced", batch_id)
 
-    writer = table_stream(spark, source, like).writeStream.foreachBatch(handle)
+    writer = table_stream(spark, source, like, files_per_batch).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
     charges = current_charges(spark, out)
     if bills is not None and "billing_number" in charges.columns:

@@ -21,12 +21,12 @@ def test_stock_on_hand_stream_matches_batch_and_survives_restart(spark, odd_dir,
     src = tmp_path / "src"
     source = _split(entries, str(src), 3, ["entry_number"])
     ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "out")
-    got = streams.stock_on_hand_stream(spark, source, like, ckpt, out)
+    got = streams.stock_on_hand_stream(spark, source, like, ckpt, out, files_per_batch=1)
     want = streams._with_on_hand(streams.on_hand_state(entries))
     compare_frames(got, want)
     # Re-sent copies arrive after a restart: nothing may be counted twice.
     entries.orderBy("entry_number").limit(50).coalesce(1).write.parquet(f"{src}/part9")
-    again = streams.stock_on_hand_stream(spark, source, like, ckpt, out)
+    again = streams.stock_on_hand_stream(spark, source, like, ckpt, out, files_per_batch=1)
     compare_frames(again, want)
 
 
@@ -37,7 +37,7 @@ def test_rental_period_stream_matches_batch_and_numbers_bills_once(spark, small_
     bills = spark.read.parquet(f"{small_dir}/bills.parquet")
     source = _split(rentals, str(tmp_path / "src"), 4, ["start_time", "rental_number"])
     got = streams.rental_period_stream(spark, source, like, staff, bills, str(tmp_path / "ckpt"),
-                                       str(tmp_path / "out"))
+                                       str(tmp_path / "out"), files_per_batch=1)
     compare_frames(got, streams.rental_periods_batch(rentals, staff).select(*got.columns))
     numbered = spark.read.option("basePath", str(tmp_path / "out/periods")).parquet(str(tmp_path / "out/periods/batch=*"))
     ids = [r[0] for r in numbered.where("accepted").select("billing_number").collect()]
@@ -51,8 +51,14 @@ def test_utility_stream_with_late_readings_matches_batch(spark, odd_dir, tmp_pat
     rentals = spark.read.parquet(f"{odd_dir}/rentals.parquet")
     source = _split(readings, str(tmp_path / "src"), 3, ["received_time", "reading_number"])
     got = streams.utility_billing_stream(spark, source, like, rentals, str(tmp_path / "ckpt"),
-                                         str(tmp_path / "out"))
+                                         str(tmp_path / "out"), files_per_batch=1)
     compare_frames(got, streams.price_readings(readings, rentals).select(*got.columns))
+    # A batch of nothing but re-sent readings changes nothing, and the stream goes on after it.
+    for i, n in ((8, 20), (9, 30)):
+        readings.orderBy("reading_number").limit(n).coalesce(1).write.parquet(str(tmp_path / f"src/part{i}"))
+        again = streams.utility_billing_stream(spark, source, like, rentals, str(tmp_path / "ckpt"),
+                                               str(tmp_path / "out"), files_per_batch=1)
+        compare_frames(again, got)
 
 
 def test_rental_period_stream_continues_numbering_after_restart(spark, small_dir, tmp_path):
@@ -62,12 +68,12 @@ def test_rental_period_stream_continues_numbering_after_restart(spark, small_dir
     bills = spark.read.parquet(f"{small_dir}/bills.parquet")
     src, ckpt, out = tmp_path / "src", str(tmp_path / "ckpt"), str(tmp_path / "out")
     source = _split(rentals, str(src), 2, ["rental_number"])
-    streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out)
+    streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out, files_per_batch=1)
     # Rentals made up for this test arrive after the restart, under new numbers.
     top = rentals.agg(F.max("rental_number")).first()[0]
     rentals.limit(5).withColumn("rental_number", F.col("rental_number") + top) \
         .coalesce(1).write.parquet(f"{src}/part9")
-    got = streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out)
+    got = streams.rental_period_stream(spark, source, like, staff, bills, ckpt, out, files_per_batch=1)
     assert got.count() == rentals.count() + 5
     numbered = spark.read.option("basePath", f"{out}/periods").parquet(f"{out}/periods/batch=*")
     ids = [r[0] for r in numbered.where("accepted").select("billing_number").collect()]
