@@ -11,6 +11,8 @@ every suffix of a large corpus is out of reach, and not needed:
   deep-shallow: multikey quicksort on machine words to a shallow depth, then a blind trie for each
   group that still shares its prefix. The common prefixes of neighbours then tell, for every place a string may start
   at, which anchors share it, and which of them is the earliest.
+* An anchor with more distinct sides than one task should sort (the edge of a passage that very many texts
+  quote) has its strings grouped by their digests instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from lodgeflow.session import store_reliably
 
 GRAM = 32
 SHALLOW = 40  # bytes ordered by quicksort
+#: Anchors of one gram that are sorted together; the strings of larger groups are grouped by digest.
+GROUP_ROWS = 20_000
 
 
 def _over_runs(x: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
@@ -159,7 +163,7 @@ def covered(groups: np.ndarray, first: np.ndarray, left: list[bytes], right: lis
     return near, far
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """`key` and byte ranges `start`, `end` (exclusive) that strings of `length` bytes cover which also start
     earlier: in a row with a smaller key, or before in the same row. Ranges may overlap. Keys must be unique and not null."""
     source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
@@ -173,11 +177,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 before, after = np.minimum(places, length - GRAM), np.minimum(len(data) - places, length)
                 cuts = zip((places - before).tolist(), (places + after).tolist(), before.tolist(), strict=True)
                 shared = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b], n) for a, b, n in cuts), np.uint64, len(places)).view(np.int64)
-                # The same sides again in one text are known to repeat; a key of their own spreads them over tasks.
-                within = np.ones(len(places), bool)
-                within[np.unique(shared, return_index=True)[1]] = False
-                grams = np.where(within, grams ^ (places + 1) * 0x9E3779B97F4A7C1, grams)
-                held.append((grams, shared, np.full(len(places), doc), places, before, after, within))
+                held.append((grams, shared, np.full(len(places), doc), places, before, after))
                 size += len(places)
                 if size > 100_000:
                     yield frame(held)
@@ -187,7 +187,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
 
     def frame(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
         columns = map(np.concatenate, zip(*held, strict=True))
-        return pd.DataFrame(dict(zip(("gram", "sides", "doc", "at", "before", "after", "within"), columns, strict=True)))
+        batch = pd.DataFrame(dict(zip(("gram", "sides", "doc", "at", "before", "after"), columns, strict=True))).sort_values(["sides", "doc", "at"])
+        # Sides that stand earlier in the same batch are known to repeat; keys of their own spread them over tasks.
+        batch["within"] = batch.duplicated("sides")
+        own = batch["doc"] * 0x2545F4914F6CDD1D + (batch["at"] + 1) * 0x9E3779B97F4A7C1
+        return batch.assign(gram=batch["gram"] ^ own.where(batch["within"], 0))
 
     found = source.mapInPandas(find, "gram long, sides long, doc long, at int, before int, after int, within boolean")
     group = Window.partitionBy("gram")
@@ -208,8 +212,12 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 rows += [(w["gram"], doc, w["at"], *sides(data, w["at"], length)) for w in wanted]
             yield pd.DataFrame(rows, columns=["gram", "doc", "at", "left", "right"])
 
-    wanted = known.where("NOT again").groupBy("doc").agg(F.collect_list(F.struct("gram", "at")).alias("wanted"))
-    apart = source.join(wanted, "doc").mapInPandas(cut, "gram long, doc long, at int, left binary, right binary")
+    def texts_with(found: DataFrame) -> DataFrame:
+        return source.join(found.groupBy("doc").agg(F.collect_list(F.struct("gram", "at")).alias("wanted")), "doc")
+
+    rest = known.where("NOT again")
+    crowded = store_reliably(rest.groupBy("gram").count().where(F.col("count") > group_rows).select("gram"), "crowded")
+    apart = texts_with(rest.join(crowded, "gram", "left_anti")).mapInPandas(cut, "gram long, doc long, at int, left binary, right binary")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -228,10 +236,30 @@ def repeated_spans(docs: DataFrame, length: int = 100, key: str = "doc_id", text
             yield ready[far >= 0]
 
     partly = apart.repartition("gram").sortWithinPartitions("gram").mapInPandas(compare, "doc long, start int, end int")
-    return whole.unionByName(partly).withColumnRenamed("doc", key)
+    spans = whole.unionByName(partly)
+    if not crowded.isEmpty():
+        spans = spans.unionByName(_repeated_by_digest(texts_with(rest.join(crowded, "gram", "left_semi")), length))
+    return spans.withColumnRenamed("doc", key)
+
+
+def _repeated_by_digest(texts: DataFrame, length: int) -> DataFrame:
+    """The same ranges for strings around the anchors `wanted` of each text, found by grouping equal strings."""
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, t, wanted in zip(batch["doc"], batch["text"], batch["wanted"], strict=True):
+                data = t.encode("utf-8", "surrogatepass")
+                near = {s for w in wanted for s in range(max(0, w["at"] - length + GRAM), min(w["at"], len(data) - length) + 1)}
+                starts = sorted(near)
+                yield pd.DataFrame({"string": [xxhash.xxh3_128_digest(data[s : s + length]) for s in starts], "doc": doc, "start": starts})
+
+    placed = store_reliably(texts.mapInPandas(strings, "string binary, doc long, start int"), "strings")
+    first = placed.groupBy("string").agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = placed.join(first, "string").where(F.struct("doc", "start") != F.col("first"))
+    return later.select("doc", "start", (F.col("start") + length).alias("end"))
 
 
-def drop_repeats(docs: DataFrame, length: int = 100, text: str = "text") -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 100, text: str = "text", group_rows: int = GROUP_ROWS) -> DataFrame:
     """`docs` with `kept` (the bytes that stay), `n_bytes`, `n_removed` and `n_spans` (runs of removed bytes),
     replacing columns of these names. `docs` needs a column `doc_id`.
 
@@ -243,7 +271,7 @@ def drop_repeats(docs: DataFrame, length: int = 100, text: str = "text") -> Data
     if odd:  # number the rows, so that each has a key of its own
         keyed = store_reliably(keyed.repartitionByRange(F.col(key).asc_nulls_last(), F.col(text)).sortWithinPartitions(F.col(key).asc_nulls_last(), text).withColumn("_row", F.monotonically_increasing_id()), "repeats")
         key = "_row"
-    spans = repeated_spans(keyed, length, key, text).groupBy(key).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
+    spans = repeated_spans(keyed, length, key, text, group_rows).groupBy(key).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def without(texts: pd.Series, all_spans: pd.Series) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from lodgeflow.llm.repeats import deep_shallow_order, drop_repeats, repeats_report
+from lodgeflow.llm.repeats import GROUP_ROWS, deep_shallow_order, drop_repeats, repeats_report
 
 
 def brute(docs, length=100):
@@ -23,15 +23,15 @@ def brute(docs, length=100):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_same_as_comparing_all_strings(spark, seed):
+@pytest.mark.parametrize(("seed", "group_rows"), [(1, GROUP_ROWS), (2, GROUP_ROWS), (2, 3)])
+def test_same_as_comparing_all_strings(spark, seed, group_rows):
     rng = random.Random(seed)
     word = lambda: "".join(rng.choice("abcé ") for _ in range(rng.randint(3, 60)))
     pool = [word() for _ in range(25)] + ["x" * 130, "ab" * 90, "\0" * 120]
     docs = [(i, "".join(rng.choice(pool) if rng.random() < 0.8 else word() for _ in range(rng.randint(1, 25)))) for i in range(120)]
     docs += [(500, None), (501, ""), (502, docs[3][1]), (503, docs[3][1]), (-4, docs[5][1][20:]), (504, "z" * 100), (505, "z" * 99), (506, "z" * 101), (507, "yz" * 30_000)]
-    got = {r[0]: tuple(r)[1:] for r in repeats_report(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert got == brute(docs)
+    found = drop_repeats(spark.createDataFrame(docs, "doc_id long, text string"), group_rows=group_rows).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in found} == brute(docs)
 
 
 def test_repeated_and_missing_ids(spark):
