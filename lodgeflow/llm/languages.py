@@ -117,7 +117,7 @@ def language_udf(spark, languages: list[str], p: np.ndarray, model: str) -> Call
             words = [WORD.findall(t.lower()) if t and languages else [] for t in part]
             known = table.of([w for own in words for w in own])
             for own in words:
-                if not own:
+                if not any(c.isalpha() for w in own for c in w):  # a run may also hold only signs such as fractions
                     out.append((UNKNOWN, 0.0))
                     continue
                 total = np.frombuffer(b"".join(map(known.__getitem__, own)), np.float32).reshape(-1, len(languages)).sum(axis=0, dtype=float)

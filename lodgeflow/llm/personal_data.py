@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts at whole runs of digits and never gives digits back: the same matches, in linear time on long runs.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]")
@@ -197,11 +198,14 @@ def scan_personal_data(docs: DataFrame, sample_texts: int = 2_000, text: str = "
     """`docs` with `base` and `spans`, arrays of struct kind, start, end (characters, end exclusive) in order of
     kind and start: the patterns' matches, and those with what the random field adds.
 
-    It is trained on up to `sample_texts` texts with digits or at signs, picked by hash. Null and empty texts
+    It is trained on up to `sample_texts` distinct texts with digits or at signs, picked by hash. Null and empty texts
     have no spans. Columns named `base` or `spans` are replaced, others stay as they are.
     """
-    marked = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    weights = learn([r["text"] for r in marked.orderBy(F.xxhash64("text"), "text").limit(sample_texts).collect()])
+    marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike("[0-9@]"))
+    # Thinned by hash first, so that tasks hand over about as many texts as are asked for, not as many each.
+    every = max(1, marked.count() // sample_texts)
+    few = marked.where(F.pmod("hash", F.lit(every)) == 0).dropDuplicates(["hash"])
+    weights = learn([r["text"] for r in few.orderBy("hash").limit(sample_texts).collect()])
     kind = "array<struct<kind:string,start:int,end:int>>"
 
     @F.pandas_udf(f"base {kind}, spans {kind}")

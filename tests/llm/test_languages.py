@@ -32,10 +32,10 @@ def test_held_out_documents(spark, mid_dir, tokenizer_dir):
 def test_odd_rows(spark, tokenizer_dir):
     model = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     known = [(1, "the house and the garden were old", "en"), (2, "das haus und der garten waren alt", "de"), (3, None, "fr"), (4, "texte", None)]
-    asked = [(1, "THE garden " * 20_000, "x"), (1, "der Garten", "x"), (None, "der Garten", None), (2, None, "x"), (2, "", "x"), (3, "12 + 3 ...", "x"), (4, "漢字", "x")]
+    asked = [(1, "THE garden " * 20_000, "x"), (1, "der Garten", "x"), (None, "der Garten", None), (2, None, "x"), (2, "", "x"), (3, "12 + 3 ...", "x"), (4, "漢字", "x"), (5, "½ ²", "x")]
     frame = spark.createDataFrame(asked, "doc_id long, text string, score string")
     got = identify_languages(frame, spark.createDataFrame(known, "doc_id long, text string, lang string"), model).collect()
-    assert [r["lang_pred"] for r in got][:6] == ["en", "de", "de", "und", "und", "und"] and got[6]["lang_pred"] in ("en", "de")
+    assert [r["lang_pred"] for r in got][:6] == ["en", "de", "de", "und", "und", "und"] and got[6]["lang_pred"] in ("en", "de") and got[7]["lang_pred"] == "und"
     assert all(0 <= r["score"] <= 1 for r in got)
     nothing = identify_languages(frame, spark.createDataFrame([], "text string, lang string"), model).collect()
     assert {r["lang_pred"] for r in nothing} == {"und"}

@@ -1,6 +1,7 @@
 import random
+import re
 
-from lodgeflow.llm.personal_data import CARD, EMAIL, IP, PHONE, base_spans, find_spans, learn, luhn, personal_data_report
+from lodgeflow.llm.personal_data import CARD, EMAIL, PHONE, base_spans, find_spans, learn, luhn, personal_data_report
 
 # All addresses and numbers here are made up for the tests.
 CARD_NO, PHONE_NO = "4111 1111 1111 1111", "+1 (555) 010-9988"
@@ -8,7 +9,7 @@ CARD_NO, PHONE_NO = "4111 1111 1111 1111", "+1 (555) 010-9988"
 
 def plain(text):
     out = [(0, *m.span()) for m in EMAIL.finditer(text)]
-    out += [(1, *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m.group().split("."))]
+    out += [(1, *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if all(int(p) <= 255 for p in m.group().split("."))]
     digits = lambda m: [c for c in m.group() if c in "0123456789"]
     out += [(2, *m.span()) for m in CARD.finditer(text) if 16 <= len(digits(m)) <= 19 and luhn("".join(digits(m)))]
     return out + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits(m)) <= 15]
@@ -43,3 +44,4 @@ def test_long_text_is_read_whole():
     text = "7 x@ " * 50_000 + "a@b.cc"
     found = find_spans(text, learn([]))
     assert found[0] == [(0, len(text) - 6, len(text))]
+    assert find_spans("7" * 400_000, learn([]))[0] == []
