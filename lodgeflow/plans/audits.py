@@ -29,15 +29,16 @@ def audit_phone_counts(guests: DataFrame, staff: DataFrame, k: int = 3) -> DataF
 
 def audit_withdrawn_totals(stock_entries: DataFrame) -> DataFrame:
     """Withdrawn quantity per supply across branches; entries with no supply form a null group."""
-    w = model.entries(stock_entries).where(code("entry_type") == "W")
-    return (w.groupBy(entry_supply().alias("supply_number"))
+    w = model.distinct_entries(stock_entries.where(code("entry_type") == "W")
+                               .select("entry_number", "quantity", entry_supply().alias("supply_number")))
+    return (w.groupBy("supply_number")
             .agg(F.sum("quantity").cast("long").alias("withdrawn"),
                  F.count(F.lit(1)).alias("withdrawals")))
 
 
 def audit_entry_types(stock_entries: DataFrame) -> DataFrame:
     """Distinct ledger entries per entry type exactly as stored."""
-    return (model.entries(stock_entries).groupBy("entry_type")
+    return (model.distinct_entries(stock_entries.select("entry_number", "entry_type"), "entry_type").groupBy("entry_type")
             .agg(F.count(F.lit(1)).alias("entries")))
 
 

@@ -79,7 +79,7 @@ def relabel_entry_sample(stock_entries: DataFrame, percent: int = 54, seed: int
     entry_number); positions come from the distributed numbering routine, and
     the cut is ceil(n * percent / 100) computed in exact integers.
     """
-    e = model.entries(stock_entries).select("entry_number", "entry_type")
+    e = model.distinct_entries(stock_entries.select("entry_number", "entry_type"), "entry_type")
     order_key = F.concat(F.md5(F.concat(F.lit(f"{seed}-"), F.col("entry_number").cast("string"))),
                          F.lpad(F.col("entry_number").cast("string"), 20, "0"))
     ranked = position_by(e.withColumn("_order", order_key), "_order", "_pos")

@@ -63,8 +63,9 @@ def returnable_on_hand(stock_entries: DataFrame, supplies: DataFrame,
     returnable = supplies.where(code("supply_type") == "R").select("supply_number")
     ids = returnable.agg(F.array_sort(F.collect_set("supply_number"))).scalar()
     grid = branches.select("branch_number", F.explode(ids).alias("supply_number"))
-    e = (model.entries(stock_entries).where(F.col("returning_supply_number").isNotNull())
-         .withColumn("kind", code("entry_type")))
+    e = model.distinct_entries(
+        stock_entries.where(F.col("returning_supply_number").isNotNull())
+        .select("entry_number", "branch_number", "returning_supply_number", "quantity", code("entry_type").alias("kind")), "kind")
 
     def term(kind):
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("quantity"))), F.lit(0))
@@ -182,13 +183,12 @@ def expiring_rentals(rentals: DataFrame, guests: DataFrame,
         window_end = window_start + dt.timedelta(days=3)
     check_window(window_start, window_end)
     lo, hi = ts(window_start), ts(window_end)
-    ends = (model.periods(rentals).where((F.col("end_time") >= lo) & (F.col("end_time") <= hi))
-            .select("rental_number", F.col("end_time").alias("period_end")).distinct())
+    ends = F.filter(F.array_distinct(F.col("periods.end_time")), lambda e: (e >= lo) & (e <= hi))
     r = rentals.select("rental_number", "branch_number", "room_number",
-                       F.col("end_time").alias("expected_end"), "booker_num")
+                       F.col("end_time").alias("expected_end"), "booker_num", F.explode(ends).alias("period_end"))
     bookers = guests.select(F.col("customer_num").alias("booker_num"),
                             full_name("first_name", "middle_name", "last_name").alias("booker_name"))
-    return (ends.join(r, "rental_number").join(bookers, "booker_num")
+    return (r.join(bookers, "booker_num")
             .select("rental_number", room_label("branch_number", "room_number").alias("room_label"),
                     "expected_end", "period_end",
                     hour_boundaries(F.col("period_end"), hi).cast("long").alias("remaining_hours"),
@@ -223,12 +223,12 @@ def _plus_months(t: dt.datetime, months: int) -> dt.datetime:
 def customer_rentals(rentals: DataFrame, probes: DataFrame | None = None) -> DataFrame:
     """All rentals of each probed customer (every listed guest when no probes) with type,
     deposit, dates, calendar months spanned and room label."""
-    rg = model.rental_guests(rentals)
+    rg = (rentals.withColumn("customer_num", F.explode(F.array_distinct("guests")))
+          .where(F.col("customer_num").isNotNull())
+          .withColumn("room_label", room_label("branch_number", "room_number")))
     if probes is not None:
         rg = rg.join(probes.select("customer_num").distinct(), "customer_num", "left_semi")
-    r = rentals.select("rental_number", "rental_type", "deposit", "start_time", "end_time",
-                       room_label("branch_number", "room_number").alias("room_label"))
-    return rg.join(r, "rental_number").select(
+    return rg.select(
         "customer_num", "rental_number", "rental_type", "deposit", "start_time", "end_time",
         month_boundaries("start_time", "end_time").alias("months"), "room_label")
 
@@ -254,14 +254,12 @@ def rental_service_actions(room_services: DataFrame) -> DataFrame:
         F.when(F.size(req) > 0, "Requested Service").otherwise("Routine Service").alias("category"),
         F.when(F.size(rout) > 0, rout).otherwise(req).alias("ids"))
         .where(F.size("ids") > 0))
-    named = (svc.select("service_number", F.explode("ids").alias("action_id"))
-             .join(action_catalog(room_services), "action_id", "left")
-             .groupBy("service_number")
-             .agg(F.array_sort(F.collect_list(F.struct("action_id", "action_name"))).alias("acts")))
-    text = F.array_join(F.transform("acts", lambda a: F.concat(
-        F.lit("{"), a["action_id"].cast("string"), F.lit(':"'),
-        F.coalesce(a["action_name"], F.lit("")), F.lit('"}'))), ",")
-    return svc.join(named, "service_number").select(
+    # The catalogue of some ten actions is one map, so names are looked up inside each row.
+    names = action_catalog(room_services).agg(F.map_from_entries(F.collect_list(F.struct("action_id", "action_name")))).scalar()
+    text = F.array_join(F.transform(F.array_sort("ids"), lambda a: F.concat(
+        F.lit("{"), a.cast("string"), F.lit(':"'),
+        F.coalesce(F.col("names")[a], F.lit("")), F.lit('"}'))), ",")
+    return svc.withColumn("names", names).select(
         "rental_number", "service_number", "category",
         F.size("ids").cast("long").alias("action_count"), text.alias("actions"),
         "start_time", "end_time",

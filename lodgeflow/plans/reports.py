@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import (age_at, code, day_boundaries, entry_supply, full_name,
@@ -118,10 +118,11 @@ def customer_profile(guests: DataFrame, rentals: DataFrame,
         visa["arrival_date"].alias("visa_arrival"))
 
 
-def _typed_entries(stock_entries: DataFrame) -> DataFrame:
-    return (model.entries(stock_entries)
-            .withColumn("supply", entry_supply())
-            .withColumn("kind", code("entry_type")))
+def _typed_entries(stock_entries: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted ledger entries with their supply and kind, each re-sent entry once."""
+    return model.distinct_entries(
+        stock_entries.select("entry_number", "branch_number", "quantity", "overseen_time", "service_number",
+                             entry_supply().alias("supply"), code("entry_type").alias("kind")).where(wanted), "kind")
 
 
 def _signed_sum(kind: str):
@@ -131,17 +132,16 @@ def _signed_sum(kind: str):
 def supply_summary(stock_entries: DataFrame, supplies: DataFrame) -> DataFrame:
     """Per branch and supply: entry count, quantity moved, on-hand stock and supply attributes.
 
-    One conditional aggregation replaces separate scans per entry type. The
-    supply catalogue is a fixed, small table, so it is broadcast.
+    One conditional aggregation replaces separate scans per entry type.
     """
-    agg = (_typed_entries(stock_entries).where(F.col("supply").isNotNull())
+    agg = (_typed_entries(stock_entries, F.col("supply").isNotNull())
            .groupBy("branch_number", F.col("supply").alias("supply_number"))
            .agg(F.count(F.lit(1)).alias("entries"),
                 F.sum("quantity").alias("quantity_moved"),
                 (_signed_sum("R") + _signed_sum("P") - _signed_sum("W")).alias("on_hand")))
     catalogue = supplies.select("supply_number", "supply_name", "supply_type", "unit_price",
                                 "supply_category", "return_window_minutes")
-    return agg.join(F.broadcast(catalogue), "supply_number", "left").select(
+    return agg.join(catalogue, "supply_number", "left").select(
         "branch_number", "supply_number", F.col("entries").cast("long"),
         F.col("quantity_moved").cast("long"), F.col("on_hand").cast("long"),
         "supply_name", "supply_type", F.col("unit_price").cast("decimal(19,4)"),
@@ -150,8 +150,7 @@ def supply_summary(stock_entries: DataFrame, supplies: DataFrame) -> DataFrame:
 
 def weekly_supply_usage(stock_entries: DataFrame) -> DataFrame:
     """Withdrawn quantity per branch, supply, year and Sunday-start week."""
-    w = (_typed_entries(stock_entries)
-         .where((F.col("kind") == "W") & F.col("quantity").isNotNull() & F.col("supply").isNotNull()))
+    w = _typed_entries(stock_entries, (F.col("kind") == "W") & F.col("quantity").isNotNull() & F.col("supply").isNotNull())
     return (w.groupBy("branch_number", F.col("supply").alias("supply_number"),
                       F.year("overseen_time").alias("year"),
                       sunday_week("overseen_time").alias("week"))
@@ -366,9 +365,8 @@ def rental_supply_usage(rentals: DataFrame, bills: DataFrame, stock_entries: Dat
     Each child table is reduced to one row per rental before any join, so no
     value is multiplied by periods, guests or supplies.
     """
-    w = (_typed_entries(stock_entries)
-         .where((F.col("kind") == "W") & F.col("supply").isNotNull()
-                & F.col("service_number").isNotNull())
+    w = (_typed_entries(stock_entries, (F.col("kind") == "W") & F.col("supply").isNotNull()
+                        & F.col("service_number").isNotNull())
          .select("service_number", "supply", "quantity"))
     svc = room_services.select("service_number", "rental_number")
     used = (w.join(svc, "service_number")

@@ -118,6 +118,15 @@ def entries(stock_entries: DataFrame) -> DataFrame:
     return stock_entries.dropDuplicates(["entry_number"])
 
 
+def distinct_entries(entries: DataFrame, *text: str) -> DataFrame:
+    """Filtered and projected ledger entries with re-sent copies removed.
+
+    Copies are identical, so jobs filter first. Naming the ``text`` columns here makes them
+    grouping keys, which lets Spark hash the ledger instead of sorting it.
+    """
+    return entries.dropDuplicates(["entry_number", *text])
+
+
 def readings(meter_readings: DataFrame) -> DataFrame:
     """Meter readings with re-sent copies removed (copies share reading_number)."""
     return meter_readings.dropDuplicates(["reading_number"])

@@ -36,6 +36,18 @@ def test_plan_shape(spark, small_dir, name):
             assert re.search(r"(Hash|ObjectHash|Sort)Aggregate", child), f"{name}: {child.strip()}"
 
 
-def test_fixed_catalogue_is_the_only_forced_broadcast(spark, small_dir):
+def test_supply_catalogue_is_broadcast(spark, small_dir):
     plan = _plan(jobs.supply_summary(spark, small_dir))
     assert "BroadcastExchange" in plan and "supplies.parquet" in plan
+
+
+@pytest.mark.parametrize("name", ["audit_entry_types", "audit_withdrawn_totals", "rental_supply_usage",
+                                  "returnable_on_hand", "supply_summary", "weekly_supply_usage"])
+def test_ledger_is_hashed_not_sorted(spark, small_dir, name):
+    assert "SortAggregate" not in _plan(getattr(jobs, name)(spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["customer_rentals", "expiring_rentals"])
+def test_rentals_are_read_once(spark, small_dir, name):
+    scans = [l for l in _plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "FileScan" in l and "rentals.parquet" in l]
+    assert len(scans) == 1
