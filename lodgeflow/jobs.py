@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.intake import commit_intake
-from lodgeflow.plans import audits, cleanup, followups, intake, lookups, reports
+from lodgeflow.plans import audits, cleanup, followups, intake, lookups, management, refresh, reports
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.session import run_folder
 from lodgeflow.sources.store import write_new
@@ -20,8 +20,8 @@ from lodgeflow.sources.tables import Tables
 from lodgeflow.streaming import jobs as streams
 
 
-def _t(spark: SparkSession, path: str) -> Tables:
-    return Tables(spark, path)
+def _t(spark: SparkSession, path: str | Tables) -> Tables:
+    return path if isinstance(path, Tables) else Tables(spark, path)
 
 
 def _lowest(df: DataFrame, column: str):
@@ -362,3 +362,64 @@ def branch_occupancy(spark: SparkSession, path: str) -> DataFrame:
 def overdue_bills(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return reports.overdue_bills(t.bills, t.rentals, t.guests, DEFAULT_AS_OF, days=30)
+
+
+# Management reports
+
+def supply_reorder(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.supply_reorder(t.stock_entries, t.supplies, threshold=20)
+
+
+def weekly_stock_levels(spark: SparkSession, path: str) -> DataFrame:
+    return management.weekly_stock_levels(_t(spark, path).stock_entries)
+
+
+def shift_coverage(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.shift_coverage(t.branches, t.staff)
+
+
+def damage_costs(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.damage_costs(t.inspections, t.bills)
+
+
+def branch_feedback(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.branch_feedback(t.guests, t.rentals, t.branches)
+
+
+def booking_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return management.booking_conflicts(_t(spark, path).reservations)
+
+
+def branch_profit(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.branch_profit(t.payments, t.bills, t.rentals, t.staff, t.stock_entries, t.supplies)
+
+
+def payment_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.payment_reconciliation(t.payments, t.bills)
+
+
+def move_out_settlement(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return management.move_out_settlement(t.rentals, t.bills, t.inspections, DEFAULT_AS_OF)
+
+
+DAILY_REPORTS = (
+    employee_details, employee_payroll, customer_profile, supply_summary, weekly_supply_usage, room_status,
+    demographic_payments, monthly_max_payment, monthly_avg_payment, monthly_rental_flow, room_service_log,
+    branch_rental_stats, inspection_maintenance, top_monthly_transactions, rental_supply_usage, reservation_details,
+    branch_contacts, feedback_status, branch_occupancy, overdue_bills, supply_reorder, weekly_stock_levels,
+    shift_coverage, damage_costs, branch_feedback, booking_conflicts, branch_profit, payment_reconciliation,
+    move_out_settlement,
+)
+
+
+def report_refresh(spark: SparkSession, path: str) -> DataFrame:
+    """Rebuilds all daily reports from one state of the tables and publishes them together."""
+    builds = {job.__name__: lambda t, job=job: job(spark, t) for job in DAILY_REPORTS}
+    return refresh.refresh_reports(_t(spark, path), builds, run_folder(spark, "report_refresh")).select("report", "rows")

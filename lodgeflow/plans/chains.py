@@ -135,8 +135,9 @@ def run_intake_chain(spark: SparkSession, steps: list[Step], out_root: str, run_
         if not path_exists(spark, f"{done}/_SUCCESS"):
             commit_intake(make(), out_root, job, run_id)
         stored = spark.read.parquet(f"{out_root}/{job}_outcome/run={run_id}")
-        accepted = (F.coalesce(F.sum(F.col("accepted").cast("long")), F.lit(0)) if "accepted" in stored.columns
-                    else F.count(F.lit(1)))
+        # An outcome may list several rows for one request, such as its rooms or shifts.
+        passed = F.col("accepted") if "accepted" in stored.columns else F.lit(True)
+        accepted = F.count_distinct(F.when(passed, F.col("request_id"))) if "request_id" in stored.columns else F.count_if(passed)
         summaries.append(spark.read.parquet(done).crossJoin(stored.agg(accepted.alias("accepted")))
                          .select(F.lit(job).alias("job"), "requests", "accepted"))
     return reduce(DataFrame.unionByName, summaries)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.session import store_reliably
-
 
 def write_new(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table at ``path`` and return it as stored.
@@ -18,15 +18,19 @@ def write_new(df: DataFrame, path: str) -> DataFrame:
 
 
 def append_rows(rows: DataFrame, path: str) -> DataFrame:
-    """Append ``rows`` to the Parquet table at ``path``, with its columns and types, and return the
-    appended rows."""
+    """Append ``rows`` to the Parquet table at ``path`` and return them as stored.
+
+    Columns are matched by name and take the table's types; missing ones are null. Equal rows and
+    known keys are appended like any other. One writer at a time: the new files are the appended rows.
+    """
     spark = rows.sparkSession
     table = spark.read.parquet(path)
-    missing = [f.name for f in table.schema if f.name not in rows.columns]
-    fitted = store_reliably(rows.select(*[
-        (F.lit(None) if f.name in missing else F.col(f.name)).cast(f.dataType).alias(f.name) for f in table.schema]), "appended")
+    before = set(table.inputFiles())
+    fitted = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema])
     fitted.write.mode("append").parquet(path)
-    return fitted
+    new = [unquote(f) for f in spark.read.parquet(path).inputFiles() if f not in before]
+    return spark.read.schema(table.schema).parquet(*new) if new else spark.createDataFrame([], table.schema)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
