@@ -59,5 +59,5 @@ def store_reliably(df: DataFrame, job: str = "stored") -> DataFrame:
     executor read the stored rows instead of recomputing them.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
