@@ -105,6 +105,15 @@ class PieceIndex:
         )
 
 
+class Remembered(dict):
+    """Values of remembered words; those of the latest other words stand in `others`."""
+
+    others: dict[str, object] = {}
+
+    def __missing__(self, word: str) -> object:
+        return self.others[word]
+
+
 class WordTable:
     """Values computed once per distinct word. The first `room` words are remembered; frequent words are among them.
 
@@ -113,10 +122,10 @@ class WordTable:
 
     def __init__(self, compute: Callable[[list[str]], Sequence], room: int = 250_000):
         self.compute, self.room = compute, room
-        self.known: dict[str, object] = {}
+        self.known = Remembered()
 
     def of(self, words: list[str]) -> dict[str, object]:
-        """A mapping that holds the value of each of these words."""
+        """A mapping that gives the value of each of these words until the next call."""
         new = list({w for w in words if w not in self.known})
         values: dict[str, object] = {}
         at = 0
@@ -129,8 +138,9 @@ class WordTable:
             at = end
         if len(self.known) + len(new) <= self.room:
             self.known.update(values)
-            return self.known
-        return {w: values[w] if w in values else self.known[w] for w in set(words)}
+        else:
+            self.known.others = values
+        return self.known
 
 
 def in_parts(texts: Iterable[str | None], chars: int = 2 * BATCH_CHARS) -> Iterable[list[str | None]]:

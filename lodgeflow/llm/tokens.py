@@ -129,7 +129,7 @@ class Tokenizer:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that `ids` encode."""
-        return b"".join(map(self.piece_bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.piece_bytes.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
     @property
     def piece_bytes(self) -> list[bytes]:
