@@ -161,15 +161,22 @@ def _result(texts: list[list[bytes]], dropped: list[set[int]]) -> pd.DataFrame:
 
 
 def drop_frequent_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text", broadcast_keys: int = BROADCAST_KEYS
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text", broadcast_keys: int = BROADCAST_KEYS, known: DataFrame | None = None
 ) -> DataFrame:
     """`docs` without the lines whose key is held by at least `min_docs` rows; other lines stay, joined by
     line feeds. Adds `n_lines` (before) and `n_dropped`, replacing columns of these names.
 
     A null or empty text is one empty line and comes back empty. Keys shorter than `min_chars`
     characters are never frequent. Repeated rows count as documents of their own.
+
+    With `known`, reference counts from `count_lines`, `add_documents` or `delete_documents`, the documents
+    counted there decide instead of `docs`; where `docs` should count too, add them first.
     """
-    counts = store_reliably(count_lines(docs, min_chars, text), "line_counts")
+    counts = count_lines(docs, min_chars, text)
+    if known is not None:
+        # Lines of `docs` that no counted document holds stay listed, as a filter may accept them.
+        counts = counts.select("line").join(known, "line", "left").select("line", F.coalesce("n_docs", F.lit(0)).alias("n_docs"))
+    counts = store_reliably(counts, "line_counts")
     frequent = counts.where(F.col("n_docs") >= min_docs)
     n = frequent.count()
     if n > broadcast_keys:

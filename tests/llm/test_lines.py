@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from lodgeflow.llm import lines
 from lodgeflow.llm.lines import CuckooFilter, add_documents, count_lines, delete_documents, drop_frequent_lines, line_dedup_report
@@ -52,6 +53,30 @@ def test_deleting_documents_undoes_adding_them(spark, docs):
     assert rows(delete_documents(both, b)) == rows(count_lines(a))
 
 
+@pytest.mark.parametrize("broadcast_keys", [10**6, 0])
+def test_stored_counts_of_other_documents_decide(spark, broadcast_keys):
+    asked = spark.createDataFrame([(1, "Menu\nfirst"), (2, "menu \nsecond\nsecond")], SCHEMA)
+    batch = spark.createDataFrame([(i, f"MENU\nnumber {i}") for i in range(10, 18)], SCHEMA)
+    texts = lambda known: [r["text"] for r in drop_frequent_lines(asked, broadcast_keys=broadcast_keys, known=known).orderBy("doc_id").collect()]
+    before = count_lines(asked)
+    after = add_documents(before, batch)
+    assert texts(before) == ["Menu\nfirst", "menu \nsecond\nsecond"]
+    assert texts(after) == ["first", "second\nsecond"]
+    assert texts(delete_documents(after, batch)) == ["Menu\nfirst", "menu \nsecond\nsecond"]
+
+
+def test_a_line_that_only_the_filter_takes_for_a_counted_one_stays(spark):
+    digest = lambda line: xxhash.xxh3_128_digest(line.encode())
+    held = CuckooFilter(1)
+    held.add(lines._hash([digest("menu")])[0])
+    fresh = [f"new {i}" for i in range(1_000_000)]
+    alike = fresh[lines._marked([*map(digest, fresh)], [held.table.tobytes()]).argmax()]
+    known = count_lines(spark.createDataFrame([(i, "menu") for i in range(10)], SCHEMA))
+    asked = spark.createDataFrame([(1, f"menu\n{alike}")], SCHEMA)
+    assert held.contains(lines._hash([digest(alike)])).all()
+    assert [r["text"] for r in drop_frequent_lines(asked, known=known).collect()] == [alike]
+
+
 def test_filter_adds_and_removes():
     values = np.random.default_rng(3).integers(0, 2**64, 5000, dtype=np.uint64)
     held = CuckooFilter(4000)
