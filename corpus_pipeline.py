@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.contamination import find_contamination
 from lodgeflow.llm.languages import UNKNOWN, identify_languages
-from lodgeflow.llm.lines import drop_frequent_lines
+from lodgeflow.llm.lines import count_lines, drop_frequent_lines
 from lodgeflow.llm.queries import piece_model
 from lodgeflow.llm.simhash import near_duplicates
 from lodgeflow.llm.tokens import encode_documents
@@ -20,9 +20,15 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes lines that ten documents or more hold out of all texts, and documents of nothing else with them."""
-    kept = drop_frequent_lines(docs).where(~F.col("text").rlike(r"^\s*$"))
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Takes lines that ten documents or more hold out of all texts.
+
+    Near copies count as one document, or a text with many copies would lose its own lines in all of
+    them. A text of nothing but common lines stays whole.
+    """
+    known = count_lines(keep_one_of_each_group(spark, docs, tables_dir))
+    kept = drop_frequent_lines(docs.withColumn("_whole", F.col("text")), known=known)
+    text = F.when(F.col("text").rlike(r"^\s*$"), F.col("_whole")).otherwise(F.col("text"))
+    return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
