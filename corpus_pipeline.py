@@ -11,7 +11,7 @@ from lodgeflow.llm.lines import count_lines, drop_frequent_lines
 from lodgeflow.llm.queries import piece_model
 from lodgeflow.llm.simhash import near_duplicates
 from lodgeflow.llm.tokens import encode_documents
-from lodgeflow.session import run_folder
+from lodgeflow.session import run_folder, store_reliably
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,16 +31,21 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`docs` with a `_row` number each, stored: numbers given anew in a later read could differ."""
+    return store_reliably(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = _numbered(docs)
     copies = near_duplicates(numbered, key="_row").where("_row != component_id").select("_row")
     return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that repeat ten words or more of a benchmark item."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = _numbered(docs)
     found = find_contamination(numbered, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="_row")
     return numbered.join(found.where(F.size("spans") > 0).select("_row"), "_row", "left_anti").select(docs.columns)
 

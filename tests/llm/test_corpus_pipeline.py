@@ -41,3 +41,28 @@ def test_texts_of_only_common_lines_stay(spark):
     kept = corpus_pipeline.drop_common_lines(spark, frame(spark, texts), "").collect()
     assert {r["text"] for r in kept if r["doc_id"] < 3} == set(texts[:3])
     assert all(r["n_chars"] == len(r["text"]) for r in kept) and len(kept) == len(texts)
+
+
+def reread(spark, monkeypatch, name):
+    """Has files dealt to tasks in another way once the stage's function `name` is done, as after a change of executors."""
+    found = getattr(corpus_pipeline, name)
+
+    def then_changed(*args, **named):
+        out = found(*args, **named)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        return out
+
+    monkeypatch.setattr(corpus_pipeline, name, then_changed)
+
+
+def test_copies_go_and_others_stay_when_files_are_dealt_anew(spark, monkeypatch, tmp_path):
+    rng = random.Random(6)
+    texts = ["\n".join(prose(rng, 3)) for _ in range(100)]
+    frame(spark, texts + texts[::2]).repartition(40).write.parquet(f"{tmp_path}/docs")
+    reread(spark, monkeypatch, "near_duplicates")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        found = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r["text"] for r in found) == sorted(texts)
