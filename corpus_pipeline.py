@@ -47,7 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drops documents that repeat ten words or more of a benchmark item."""
     numbered = _numbered(docs)
     found = find_contamination(numbered, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="_row")
-    return numbered.join(found.where(F.size("spans") > 0).select("_row"), "_row", "left_anti").select(docs.columns)
+    long = F.exists("spans", lambda s: s["end"] - s["start"] >= 10)  # an item of fewer words is one shorter span
+    return numbered.join(found.where(long).select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

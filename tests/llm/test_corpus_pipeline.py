@@ -66,3 +66,11 @@ def test_copies_go_and_others_stay_when_files_are_dealt_anew(spark, monkeypatch,
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(r["text"] for r in found) == sorted(texts)
+
+
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "the"), (2, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame(spark, ["the house by the sea", f"see the {passage} again", "nothing here"])
+    found = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 2]
