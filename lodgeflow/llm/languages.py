@@ -89,8 +89,8 @@ def learn_languages(docs: DataFrame, model: str, docs_per_language: int = 150, t
         picked = picked | ((F.col("lang") == name) & (F.col("hash") <= most))
     sample = labelled.where(picked).dropDuplicates(["lang", "hash"])
     seen = (
-        sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .where(F.length("word").between(1, LONGEST)).groupBy("word", "lang").count().toPandas()
+        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0))).alias("word"))
+        .groupBy("word", "lang").count().toPandas()
     )
     table = seen.pivot_table(index="word", columns="lang", values="count", fill_value=0).sort_index()
     if table.empty:

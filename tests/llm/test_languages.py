@@ -39,3 +39,12 @@ def test_odd_rows(spark, tokenizer_dir):
     assert all(0 <= r["score"] <= 1 for r in got)
     nothing = identify_languages(frame, spark.createDataFrame([], "text string, lang string"), model).collect()
     assert {r["lang_pred"] for r in nothing} == {"und"}
+
+
+def test_learns_from_runs_longer_than_a_word(spark, tokenizer_dir):
+    thai, english = "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะ", "the house and the garden were old"
+    chinese = "今天天气很好我们一起去公园散步然后回家吃饭看书休息明天还要上班"
+    known = spark.createDataFrame([(chinese, "zh"), (english, "en"), (thai, "th")], "text string, lang string")
+    asked = spark.createDataFrame([(chinese[3:],), (english,)], "text string")
+    got = identify_languages(asked, known, os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()
+    assert [r["lang_pred"] for r in got] == ["zh", "en"]
