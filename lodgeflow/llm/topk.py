@@ -18,16 +18,45 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8_192
 QUERY_ROWS = 1_024
 BLOCK_ROWS = 128
-#: Whole numbers below this keep inner products of a thousand dimensions within 64 bits.
-LARGEST = 2**26
+#: Scaled components from here on do not fit in 64 bits themselves.
+LARGEST = 2.0**63
 NONE = np.iinfo(np.int64).min
 
 
+def _most(a: np.ndarray, b: np.ndarray) -> float:
+    """No inner product, nor any sum on the way to it, is larger in size."""
+    return float(np.abs(a.astype(np.float64)).max()) * float(np.abs(b.astype(np.float64)).max()) * a.shape[1] if a.size and b.size else 0.0
+
+
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products; floats hold them exactly where no sum can reach 2**53."""
-    if a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2**53:
+    """Exact inner products; those that do not fit in 64 bits are `NONE`."""
+    most = _most(a, b)
+    if most < 2**53:  # floats hold them exactly
         return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    return a @ b.T
+    out = a @ b.T  # right but for a multiple of 2**64
+    if most >= 2**63:
+        about = a.astype(np.float64) @ b.T.astype(np.float64)
+        out[np.abs(about - out) >= 2**63] = NONE
+        # Where the float itself may be that far off, whole numbers of any size decide.
+        sizes = [np.abs(x.astype(np.float64)).max(axis=1) for x in (a, b)]
+        for i, j in np.argwhere(np.outer(*sizes) * a.shape[1] ** 2 >= 2**112):
+            exact = sum(x * y for x, y in zip(a[i].tolist(), b[j].tolist(), strict=True))
+            out[i, j] = exact if abs(exact) < 2**63 else NONE
+    return out
+
+
+def _bounds(queries: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """For each query and block, a number that no score in the block exceeds."""
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    most = max(_most(up, high), _most(down, low))
+    if most < 2**62:
+        return _product(up, high) + _product(down, low)
+    up, down, high, low = (x.astype(np.float64) for x in (up, down, high, low))
+    bounds = up @ high.T + down @ low.T
+    # Rounding is off by less than this share of the sizes that were added.
+    bounds += (np.abs(up) @ np.abs(high).T + np.abs(down) @ np.abs(low).T) * (queries.shape[1] + 4) * 2.0**-51 + 2048
+    beyond = bounds >= 2**63
+    return np.where(beyond, np.iinfo(np.int64).max, np.where(beyond, 0, np.maximum(bounds, -(2.0**63))).astype(np.int64))
 
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -39,12 +68,12 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 def search_shard(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of each query's k best rows, best first; unused places score `NONE`."""
-    order = np.argsort(_product(rows, rows[:64]).argmax(axis=1), kind="stable")  # similar rows side by side
+    order = np.argsort((rows.astype(np.float64) @ rows[:64].T.astype(np.float64)).argmax(axis=1), kind="stable")  # similar rows side by side
     ids, rows = ids[order], rows[order]
     starts = np.arange(0, len(ids), BLOCK_ROWS)
     high, low = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
-    bounds = _product(np.maximum(queries, 0), high) + _product(np.minimum(queries, 0), low)
-    visits = np.argsort(-bounds, axis=1, kind="stable")
+    bounds = _bounds(queries, high, low)
+    visits = np.argsort(~bounds, axis=1, kind="stable")
     scores = np.full((len(queries), k), NONE)
     best = np.full((len(queries), k), np.iinfo(np.int64).max)
     active = np.arange(len(queries))
@@ -66,31 +95,32 @@ def top_k(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5,
     """`query_id`, `rank` (from 1), `vec_id` and `score` of the k rows with the highest inner product
     for each query row, ties to the smaller id; a query never finds its own id.
 
-    Components x count as floor(scale * x). Rows with a null id or vector, or with null, non-finite or
-    overlarge components (from 2**26 after scaling), take no part. Of rows that repeat an id, the one
-    with the smallest vector counts. Shorter vectors are padded with zeros.
+    Components x count as floor(scale * x). Rows with a null id or vector, or with null or non-finite
+    components, take no part, nor do components and scores that do not fit in 64 bits. Rows that repeat an id with
+    another vector are found, and ask, each on their own; equal rows count once. Shorter vectors are padded with zeros.
     """
     scaled = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST))
-    kept = vectors.where(F.col(key).isNotNull() & usable).select(F.col(key).alias("id"), scaled.alias("v")).groupBy("id").agg(F.min("v").alias("v"))
+    kept = vectors.where(F.col(key).isNotNull() & usable).select(F.col(key).alias("id"), scaled.alias("v")).distinct().withColumn("version", F.xxhash64("v"))
     n = kept.agg(F.count("*"), F.count_if(is_query(F.col("id")))).first()
     shards, chunks = -(-n[0] // SHARD_ROWS) or 1, -(-n[1] // QUERY_ROWS) or 1
 
     def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        return df.withColumn(own, F.pmod(F.xxhash64("id", "version"), F.lit(count)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     rows = dealt(kept, "shard", shards, "chunk", chunks).groupBy("shard", "chunk")
     queries = dealt(kept.where(is_query(F.col("id"))), "chunk", chunks, "shard", shards).groupBy("shard", "chunk")
 
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if own.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query_id": [], "version": [], "vec_id": [], "score": []}, dtype="int64")
         width = max(own["v"].map(len).max(), asked["v"].map(len).max(), 1)
         ids = asked["id"].to_numpy()
         scores, best = search_shard(own["id"].to_numpy(), _matrix(own["v"], width), ids, _matrix(asked["v"], width), k)
         real = scores > NONE
-        return pd.DataFrame({"query_id": np.repeat(ids, real.sum(axis=1)), "vec_id": best[real], "score": scores[real]})
+        n_found = real.sum(axis=1)
+        return pd.DataFrame({"query_id": np.repeat(ids, n_found), "version": np.repeat(asked["version"].to_numpy(), n_found), "vec_id": best[real], "score": scores[real]})
 
-    found = rows.cogroup(queries).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = rows.cogroup(queries).applyInPandas(search, "query_id long, version long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
