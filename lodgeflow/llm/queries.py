@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.llm import contamination, languages, licenses, lines, personal_data, repeats, simhash, tokens, topk
+from lodgeflow.llm import centroids, contamination, filter_audit, languages, licenses, lines, packing, personal_data, repeats, simhash, tokens, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document once long strings that stand earlier in the corpus are removed."""
     return repeats.repeats_report(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quality filter removes at each place of every order of the five, per source."""
+    return filter_audit.interaction_report(spark, f"{tables_dir}/documents.parquet", _table(spark, tables_dir, "labels"))
+
+
+def token_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids of every embedding."""
+    return centroids.cluster_report(_table(spark, tables_dir, "embeddings"))
