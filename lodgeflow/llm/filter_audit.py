@@ -92,7 +92,9 @@ def count_failures(spark: SparkSession, documents: str, labels: DataFrame, folde
     table = spark.read.parquet(documents)
     per_batch = -(-len(table.inputFiles()) // batches) or 1
     kind = table.schema["doc_id"].dataType.simpleString()
-    arriving = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(documents)
+    parent, name = documents.rstrip("/").rsplit("/", 1)
+    pattern = f"{parent}/{{{name}}}"  # a stream reads a table that is a single file only through a pattern
+    arriving = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(pattern)
     text = F.coalesce("text", F.lit(""))
     judged = arriving.select(
         F.col("doc_id").alias("id"), F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"), failed_filters(text).alias("failed")
