@@ -1,32 +1,27 @@
 """How quality filters interact: what each removes at each place of every order in which they could run.
 
 Four filters judge a text alone; the fifth removes copies of a text that a document with a smaller id holds. All
-files of a document table are read as a stream of micro-batches. Keyed state remembers the smallest id
-seen for each text. When a smaller one arrives, the document counted as the original before is taken
-back and counted as a copy. What each batch changes is kept as counts per source and set of failed
-filters; their sums are right after every batch, and a stopped run goes on from its checkpoint.
+files of a document table are read as a stream of micro-batches. A stored journal, keyed by text, remembers the
+smallest id seen for each text. When a smaller one arrives, the document counted as the original before is
+taken back and counted as a copy. The journal's entries add up to the right counts after every batch.
+A stopped run goes on from its checkpoint, and a batch that is repeated replaces its own entries.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
 from itertools import permutations
 from string import ascii_uppercase
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lodgeflow.session import run_folder
+from lodgeflow.sources.store import write_batch
 
 FILTERS = "ABCDE"
 #: Filter E's bit in a set of failed filters; the others are worked out from a text alone.
 COPY = 1 << 4
 GROUP = ["part", "good", "toxic", "failed"]
-COUNTS = "part string, good boolean, toxic boolean, failed int"
 #: Micro-batches that a table is read in. More of them mean less work lost by a stop, fewer mean less overhead.
 BATCHES = 4
 
@@ -40,45 +35,28 @@ def failed_filters(text: Column) -> Column:
     return sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(fails)), F.lit(0))
 
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one text and group as a single row: their number, their smallest id and how many have it. A text
-    with very many copies thus reaches its state as a few rows."""
-    for batch in batches:
-        key = ["digest", *GROUP, "known"]
-        ids = pa.Table.from_batches([batch]).group_by([*key, "id"]).aggregate([([], "count_all")]).sort_by("id")
-        groups = ids.group_by(key, use_threads=False).aggregate([("id", "first"), ("count_all", "first"), ("count_all", "sum")])
-        named = groups.rename_columns({"id_first": "id", "count_all_first": "n_first", "count_all_sum": "n"})
-        yield from named.select([*key, "id", "n_first", "n"]).combine_chunks().to_batches()
-
-
-def _judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Counts the documents of one text, and takes back those counted as originals once a smaller id arrives."""
-    rows = [r for b in batches for r in b[[*GROUP, "known", "id", "n_first", "n"]].itertuples(index=False, name=None)]
-    first, *held = state.get if state.exists else (None, [], [], [], [])
-    originals = list(zip(*held, strict=True))
-    smallest = min([r[5] for r in rows if r[4]] + ([] if first is None else [first]), default=None)
-    changes: Counter = Counter()
-    if first is not None and smallest < first:
-        for part, good, toxic, n in originals:
-            changes[part, good, toxic, False] -= n
-            changes[part, good, toxic, True] += n
-        originals = []
-    for part, good, toxic, _, known, own, n_first, n in rows:
-        unique = n if not known else n_first if own == smallest else 0
-        changes[part, good, toxic, False] += unique
-        changes[part, good, toxic, True] += n - unique
-        if known and unique:
-            originals.append((part, good, toxic, n_first))
-    if smallest is not None:
-        state.update((smallest, *([list(x) for x in zip(*originals, strict=True)] or [[], [], [], []])))
-    alone = rows[0][3]
-    yield pd.DataFrame([(p, g, t, alone + copy * COPY, n) for (p, g, t, copy), n in changes.items() if n], columns=[*GROUP, "n"])
-
-
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sums = pa.Table.from_batches([batch]).group_by(GROUP).aggregate([("n", "sum")])
-        yield from sums.rename_columns({"n_sum": "n"}).select([*GROUP, "n"]).combine_chunks().to_batches()
+def _entries(arrived: DataFrame, originals: DataFrame) -> DataFrame:
+    """What a batch of judged documents changes, given each text's documents that counted as `originals` so far.
+
+    An entry adds `alone` documents to those that fail only `failed`, and `copies` to those that are copies too. Its `held`
+    documents, all with its `id`, now count as the text's originals.
+    """
+    text = ["digest", *GROUP]
+    # Copies are summed up before their text's rows meet, so a text with very many of them is a few rows.
+    rows = arrived.groupBy(*text, "id").agg(F.count("*").alias("n"))
+    known = F.col("id").isNotNull()
+    groups = rows.groupBy(*text).agg(
+        F.min(F.when(known, F.struct("id", "n"))).alias("first"), F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("n"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("unknown")
+    )
+    before = originals.select(*text, F.struct("id", F.col("held").alias("n")).alias("first"), F.col("held").alias("n"), F.lit(0).cast("long").alias("unknown"), F.lit(True).alias("before"))
+    own = Window.partitionBy("digest")
+    both = groups.withColumn("before", F.lit(False)).unionByName(before).withColumns(
+        {"smallest": F.min("first.id").over(own), "smallest_before": F.min(F.when(F.col("before"), F.col("first.id"))).over(own)}
+    )
+    original = F.when(F.col("first.id") == F.col("smallest"), F.col("first.n")).otherwise(0)
+    new = both.where("not before").select(*text, F.col("first.id").alias("id"), (original + F.col("unknown")).alias("alone"), (F.col("n") - original).alias("copies"), original.alias("held"))
+    retracted = both.where("before and first.id = smallest_before and smallest < smallest_before")
+    return new.unionByName(retracted.select(*text, F.col("first.id").alias("id"), (-F.col("n")).alias("alone"), F.col("n").alias("copies"), F.lit(0).cast("long").alias("held")))
 
 
 def count_failures(spark: SparkSession, documents: str, labels: DataFrame, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -91,7 +69,6 @@ def count_failures(spark: SparkSession, documents: str, labels: DataFrame, folde
     """
     table = spark.read.parquet(documents)
     per_batch = -(-len(table.inputFiles()) // batches) or 1
-    kind = table.schema["doc_id"].dataType.simpleString()
     parent, name = documents.rstrip("/").rsplit("/", 1)
     pattern = f"{parent}/{{{name}}}"  # a stream reads a table that is a single file only through a pattern
     arriving = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(pattern)
@@ -100,17 +77,19 @@ def count_failures(spark: SparkSession, documents: str, labels: DataFrame, folde
         F.col("doc_id").alias("id"), F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"), failed_filters(text).alias("failed")
     )
     told = labels.groupBy(F.col("doc_id").alias("id")).agg(F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
-    marked = judged.join(told, "id", "left").select(
-        "digest", "part", F.coalesce("good", F.lit(False)).alias("good"), F.coalesce("toxic", F.lit(False)).alias("toxic"), "failed", F.col("id").isNotNull().alias("known"),
-        F.coalesce("id", F.lit(0).cast(kind)).alias("id"),  # a null would turn the other ids of its batch into floats
-    )
-    combined = marked.mapInArrow(_combined, f"digest binary, {COUNTS}, known boolean, id {kind}, n_first long, n long")
-    state = f"first {kind}, part array<string>, good array<boolean>, toxic array<boolean>, n array<long>"
-    changes = combined.groupBy("digest").applyInPandasWithState(_judge, f"{COUNTS}, n long", state, "append", GroupStateTimeout.NoTimeout)
-    out = changes.mapInArrow(_summed, f"{COUNTS}, n long").writeStream.outputMode("append").format("parquet")
-    out.option("path", f"{folder}/changes").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    stored = spark.read.schema(f"{COUNTS}, n long").parquet(f"{folder}/changes")
-    return stored.groupBy(*GROUP).agg(F.sum("n").alias("n")).where("n > 0")
+    marked = judged.join(told, "id", "left").withColumns({c: F.coalesce(c, F.lit(False)) for c in ("good", "toxic")})
+    journal = f"{folder}/journal"
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        nothing = batch.limit(0).withColumn("held", F.lit(0).cast("long"))
+        earlier = batch.sparkSession.read.parquet(journal).where((F.col("batch") < number) & (F.col("held") > 0)).drop("batch") if number else nothing
+        write_batch(_entries(batch, earlier), journal, number)
+
+    writer = marked.writeStream.foreachBatch(take_in).option("checkpointLocation", f"{folder}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    counts = spark.read.parquet(journal).groupBy(*GROUP).agg(F.sum("alone").alias("alone"), F.sum("copies").alias("copies"))
+    both = F.array(F.struct("failed", F.col("alone").alias("n")), F.struct((F.col("failed") + COPY).alias("failed"), F.col("copies").alias("n")))
+    return counts.select("part", "good", "toxic", F.inline(both)).where("n > 0")
 
 
 def interactions(counts: DataFrame) -> DataFrame:
