@@ -53,10 +53,15 @@ def _entries(arrived: DataFrame, originals: DataFrame) -> DataFrame:
     both = groups.withColumn("before", F.lit(False)).unionByName(before).withColumns(
         {"smallest": F.min("first.id").over(own), "smallest_before": F.min(F.when(F.col("before"), F.col("first.id"))).over(own)}
     )
-    original = F.when(F.col("first.id") == F.col("smallest"), F.col("first.n")).otherwise(0)
-    new = both.where("not before").select(*text, F.col("first.id").alias("id"), (original + F.col("unknown")).alias("alone"), (F.col("n") - original).alias("copies"), original.alias("held"))
-    retracted = both.where("before and first.id = smallest_before and smallest < smallest_before")
-    return new.unionByName(retracted.select(*text, F.col("first.id").alias("id"), (-F.col("n")).alias("alone"), F.col("n").alias("copies"), F.lit(0).cast("long").alias("held")))
+    earlier, original = F.col("before"), F.when(F.col("first.id") == F.col("smallest"), F.col("first.n")).otherwise(0)
+    # Of the earlier originals, those count as copies from now on whose text came with a smaller id.
+    return both.where("not before or (first.id = smallest_before and smallest < smallest_before)").select(
+        *text,
+        F.col("first.id").alias("id"),
+        F.when(earlier, -F.col("n")).otherwise(original + F.col("unknown")).alias("alone"),
+        F.when(earlier, F.col("n")).otherwise(F.col("n") - original).alias("copies"),
+        F.when(earlier, 0).otherwise(original).alias("held"),
+    )
 
 
 def count_failures(spark: SparkSession, documents: str, labels: DataFrame, folder: str, batches: int = BATCHES) -> DataFrame:
