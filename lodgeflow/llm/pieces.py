@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 SPACE = "▁"  # stands for a space in model files
@@ -154,3 +156,13 @@ def in_parts(texts: Iterable[str | None], chars: int = 2 * BATCH_CHARS) -> Itera
             part, size = [], 0
     if part:
         yield part
+
+
+def row_parts(batch: pa.RecordBatch, text: str, size: int = 2 * BATCH_CHARS) -> Iterable[pa.RecordBatch]:
+    """The rows of a batch in parts of about `size` bytes of text, so that what is made of a part stays small."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(ends):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, end - at)
+        at = end

@@ -50,7 +50,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    return tokens.encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model()).drop("text")
+    return tokens.encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model(), keep_text=False)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,16 @@ undoing their merges, latest first, never uncovers an earlier merge across their
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from lodgeflow.llm.pieces import PieceIndex, WordTable, in_parts, load_pieces
+from lodgeflow.llm.pieces import PieceIndex, WordTable, load_pieces, row_parts
 
 #: A word with the spaces before it, spaces before a line's end, or a line feed (never part of a longer piece).
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
@@ -144,15 +146,21 @@ def tokenizer(model: str) -> Tokenizer:
     return Tokenizer(model)
 
 
-def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, text: str = "text", keep_text: bool = True) -> DataFrame:
     """`docs` with `token_ids`, and `round_trip`: whether decoding them gives the text back (a null
     text counts as empty). Columns of these names are replaced, others stay as they are."""
+    kept = [f for f in docs.schema if f.name not in ("token_ids", "round_trip") and (keep_text or f.name != text)]
+    others = [f.name for f in kept]
+    schema = StructType([*kept, StructField("token_ids", ArrayType(IntegerType())), StructField("round_trip", BooleanType())])
 
-    @F.pandas_udf("token_ids array<int>, round_trip boolean")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(model)
-        ids = [x for part in in_parts(texts) for x in own.encode(part)]
-        return pd.DataFrame({"token_ids": ids, "round_trip": [own.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)]})
-
-    both = docs.withColumn("_encoded", encoded(F.col(text)))
-    return both.withColumns({c: F.col(f"_encoded.{c}") for c in ("token_ids", "round_trip")}).drop("_encoded")
+        for part in (p for b in batches for p in row_parts(b, text)):
+            texts = part.column(text).to_pylist()
+            ids = own.encode(texts)
+            cuts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(np.concatenate(ids)))
+            right = pa.array([own.decode(i) == (t or "") for i, t in zip(ids, texts, strict=True)])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), lists, right], schema.names)
+
+    return docs.select(*dict.fromkeys([*others, text])).mapInArrow(encoded, schema)
