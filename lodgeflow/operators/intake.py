@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.numbering import position_by
-from lodgeflow.session import store_reliably
+from lodgeflow.operators.runs import active_run, keep
 from lodgeflow.sources.store import path_exists
 
 
@@ -42,11 +42,12 @@ def with_verdict(df: DataFrame, *checks: tuple[Column, str]) -> DataFrame:
     The batch is written to the shared checkpoint folder here, once: the
     lookups behind the verdict run a single time, every id and table written
     afterwards derives from the same stored rows, and a task re-run after a
-    lost executor reads them back instead of recomputing.
+    lost executor reads them back instead of recomputing. Within an intake run
+    (``operators.runs``) a retry reads them back too.
     """
     judged = (df.withColumn("reason", first_reason(*checks))
               .withColumn("accepted", F.col("reason").isNull()))
-    return store_reliably(judged, "judged_batch")
+    return keep(judged, "judged_batch")
 
 
 def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> DataFrame:
@@ -62,8 +63,13 @@ def number_accepted(df: DataFrame, key: str, base_max: Column, out: str) -> Data
 
 def number_accepted_as(df: DataFrame, key: str, sequences: dict[str, Column]) -> DataFrame:
     """``number_accepted`` for several id columns that follow the same request order
-    (``{out: base_max}``): positions are computed once and offset per sequence."""
+    (``{out: base_max}``): positions are computed once and offset per sequence. An intake run
+    numbers from the block that it has reserved instead."""
     acc = df.where(F.col("accepted")).select(key)
+    run = active_run()
+    if run:
+        ids = acc.count()
+        sequences = {out: F.lit(run.reserve(out, ids, base)) for out, base in sequences.items()}
     pos = position_by(acc, key, "_acc_pos").select(
         key, *[(F.coalesce(base, F.lit(0)) + F.col("_acc_pos")).cast("long").alias(out)
                for out, base in sequences.items()])
@@ -105,7 +111,9 @@ def number_lines(df: DataFrame, bills: DataFrame, order: list[Column | str],
             .withColumn("_top_line", F.lit(None).cast("int"))
             .withColumn("line_rank", F.lit(None).cast("int"))
             .withColumn(out, F.lit(None).cast("int")))
-    return live.unionByName(idle).drop("_active", "_top_line")
+    numbered = live.unionByName(idle).drop("_active", "_top_line")
+    # A bill may have got other lines by the time that a stopped run is repeated.
+    return active_run().kept(numbered, "numbered_lines") if active_run() else numbered
 
 
 def commit_intake(result: IntakeResult, root: str, job: str, run_id: str) -> IntakeResult:

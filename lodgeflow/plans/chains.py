@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.intake import IntakeResult, commit_intake, done_marker
+from lodgeflow.operators.runs import intake_run
 from lodgeflow.plans import cleanup
 from lodgeflow.sources import model
 from lodgeflow.sources.store import path_exists
@@ -125,15 +126,19 @@ def run_intake_chain(spark: SparkSession, steps: list[Step], out_root: str, run_
 
     Each step's numbered outcome is written first, then its new rows, then a
     done marker, all under ``run=<run_id>``; a step whose marker exists is
-    skipped and a step without one is redone with the same ids, so a run
-    restarted after a stop continues where it stopped without new ids or
-    duplicate rows. Returns (job, requests, accepted) per step.
+    skipped and a step without one is redone with the same verdicts and ids
+    (``operators.runs``), so a run restarted after a stop continues where it stopped
+    without new ids or duplicate rows, also when other runs have added rows since.
+    All runs that add to the same tables share ``out_root``.
+    Returns (job, requests, accepted) per step.
     """
     summaries = []
     for job, make in steps:
         done = done_marker(out_root, job, run_id)
         if not path_exists(spark, f"{done}/_SUCCESS"):
-            commit_intake(make(), out_root, job, run_id)
+            with intake_run(spark, out_root, f"{run_id}/{job}"):
+                result = make()
+            commit_intake(result, out_root, job, run_id)
         stored = spark.read.parquet(f"{out_root}/{job}_outcome/run={run_id}")
         # An outcome may list several rows for one request, such as its rooms or shifts.
         passed = F.col("accepted") if "accepted" in stored.columns else F.lit(True)
