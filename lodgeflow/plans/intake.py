@@ -43,13 +43,13 @@ RENTAL_FEE = "Rental Fee"
 
 
 def _pending_line(df: DataFrame, name, amount, at, line_number=None,
-                  discount=None, employee=None) -> DataFrame:
-    """New bill-line rows: one Pending line per row of ``df`` (line 1, discount 0 unless given)."""
+                  discount=None, employee=None, also: list[str] | None = None) -> DataFrame:
+    """New bill-line rows: one Pending line per row of ``df`` (line 1, discount 0 unless given), with columns ``also`` of ``df``."""
     line_number = F.lit(1) if line_number is None else line_number
     discount = F.lit(0) if discount is None else discount
     employee = F.lit(None) if employee is None else employee
     return df.select(
-        "billing_number", line_number.cast("int").alias("line_number"),
+        *(also or []), "billing_number", line_number.cast("int").alias("line_number"),
         F.lit(name).alias("line_name") if isinstance(name, str) else name.alias("line_name"),
         amount.cast("decimal(19,4)").alias("amount"), F.lit(PENDING).alias("status"),
         at.alias("line_time"), discount.cast("decimal(19,4)").alias("discount"),

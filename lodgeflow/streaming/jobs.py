@@ -10,13 +10,17 @@ micro-batch boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lodgeflow.functions import code, entry_supply, room_label
 from lodgeflow.operators.intake import number_lines
 from lodgeflow.operators.intervals import earliest_covering_bill
 from lodgeflow.plans import intake
+from lodgeflow.session import store_reliably
 from lodgeflow.sources import model
 from lodgeflow.sources.store import path_exists, write_batch
 
@@ -153,87 +157,149 @@ def _room_bucket():
     return F.pmod(F.xxhash64("branch_number", "room_number"), F.lit(ROOM_BUCKETS)).cast("int")
 
 
+ROOM = ["branch_number", "room_number"]
+CHARGE_COLUMNS = ["reading_number", *ROOM, "recorded_time", "previous_reading_number", "electricity_delta", "water_delta",
+                  "charge", "billing_number"]
+
+
+def _metered(readings: DataFrame) -> DataFrame:
+    return (readings.dropDuplicates(["reading_number"])
+            .where(F.col("electricity_units").isNotNull() & F.col("water_units").isNotNull())
+            .select("reading_number", "recorded_time", "electricity_units", "water_units", *ROOM))
+
+
 def price_readings(readings: DataFrame, rentals: DataFrame, electricity_rate: float = 8.0,
                    water_rate: float = 22.0) -> DataFrame:
     """Charge each reading against the room's previous reading by recorded time (ties: higher
     reading number); a room's first reading is a baseline with no row. The bill is that of
     the earliest-starting covering period of the room's rentals."""
-    room = ["branch_number", "room_number"]
-    clean = (readings.dropDuplicates(["reading_number"])
-             .where(F.col("electricity_units").isNotNull() & F.col("water_units").isNotNull())
-             .select("reading_number", "recorded_time", "electricity_units", "water_units", *room))
-    prev = intake.previous_readings(clean, clean).where(F.col("previous_reading_number").isNotNull())
+    clean = _metered(readings)
+    return _priced(clean, clean, rentals, electricity_rate, water_rate)
+
+
+def _priced(targets: DataFrame, among: DataFrame, rentals: DataFrame, electricity_rate: float, water_rate: float) -> DataFrame:
+    prev = intake.previous_readings(among, targets).where(F.col("previous_reading_number").isNotNull())
     priced = prev.select(
-        "reading_number", *room, "recorded_time", "previous_reading_number",
+        "reading_number", *ROOM, "recorded_time", "previous_reading_number",
         (F.col("electricity_units") - F.col("prev_electricity")).cast("int").alias("electricity_delta"),
         (F.col("water_units") - F.col("prev_water")).cast("int").alias("water_delta"))
     priced = priced.withColumn("charge", (
         F.col("electricity_delta").cast("decimal(19,4)") * F.lit(electricity_rate).cast("decimal(19,4)")
         + F.col("water_delta").cast("decimal(19,4)") * F.lit(water_rate).cast("decimal(19,4)"))
         .cast("decimal(38,4)"))
-    bill = earliest_covering_bill(priced, "reading_number", model.periods(rentals), room,
+    bill = earliest_covering_bill(priced, "reading_number", model.periods(rentals), ROOM,
                                   F.col("recorded_time"))
     return priced.join(bill.select("reading_number", "billing_number"), "reading_number", "left")
 
 
+def _neighbours(fresh: DataFrame, last: DataFrame | None, stored: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The readings that ``fresh`` ones give a new price, and those readings with the one before them in each room.
+
+    ``last`` has the latest reading of each room known before. A room whose new readings all follow it needs no other;
+    only rooms with a late reading are looked up in the ``stored`` readings, from that reading on.
+    """
+    if last is None:
+        return fresh, fresh
+    reading = F.struct("recorded_time", "reading_number", "electricity_units", "water_units")
+    since = fresh.groupBy(*ROOM).agg(F.min("recorded_time").alias("since"))
+    rooms = store_reliably(since.join(last, ROOM, "left"), "touched_rooms")
+    behind = F.coalesce(F.col("last.recorded_time") >= F.col("since"), F.lit(False))
+    late = rooms.where(behind).select(*ROOM, "since")
+    before = rooms.where(~behind & F.col("last").isNotNull()).select(*ROOM, "last.*")
+    if late.isEmpty():
+        return fresh, fresh.unionByName(before)
+    history = _metered(stored()).join(late, ROOM)
+    later = history.where(F.col("recorded_time") >= F.col("since")).drop("since")
+    anchor = history.where(F.col("recorded_time") < F.col("since")).groupBy(*ROOM).agg(F.max(reading).alias("last"))
+    targets = fresh.join(late, ROOM, "left_anti").unionByName(later)
+    return targets, targets.unionByName(before).unionByName(anchor.select(*ROOM, "last.*"))
+
+
 def utility_billing_stream(spark: SparkSession, source: str, like: str, rentals: DataFrame,
                            checkpoint: str, out: str, electricity_rate: float = 8.0,
                            water_rate: float = 22.0, bills: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Price meter readings as they stream in, late and re-sent ones included.
 
-    Each micro-batch stores its new readings, then re-prices only the rooms it
-    touched over their stored history, so a late reading revises the later
-    readings of its room. The reading store is partitioned by a hash bucket of
-    the room; the touched bucket ids (at most ``ROOM_BUCKETS`` of them) become a
-    partition filter, so a batch reads only its rooms' buckets instead of the
-    whole history. Results are per-batch folders; the latest batch that priced
-    a reading holds its current row. When ``bills`` is given, the Pending
-    'Utility Cost for Room <label>' lines of the current charges are written
-    once the available input is processed (rewritten whole on a rerun).
+    A state table holds each room's latest reading, so readings that arrive in order are priced without
+    their room's history. A late reading re-prices only the readings after it, found in the stored readings, which
+    are partitioned by a hash bucket of the room. Results are per-batch folders; the latest batch that priced
+    a reading holds its current row.
+
+    When ``bills`` is given, each charged reading gets a Pending 'Utility Cost for Room <label>' line
+    (``current_lines``). A line keeps its number for good: where a late reading changes the charge, the line gets
+    a new amount.
     """
+    def before(table: str, batch_id: int, buckets: list[int], like: DataFrame) -> DataFrame | None:
+        kept = _bucketed(spark, f"{out}/{table}", like)
+        return None if kept is None else kept.where((F.col("batch") < batch_id) & F.col("room_bucket").isin(buckets)).drop("batch")
+
+    def store(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """Rows of one bucket, or one busy room, are written by several tasks."""
+        held = rows.withColumn("room_bucket", _room_bucket())
+        (held.repartition("room_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(8))).write.mode("overwrite").partitionBy("room_bucket")
+         .parquet(f"{out}/{table}/batch={batch_id}"))
+        return spark.read.schema(held.schema).parquet(f"{out}/{table}/batch={batch_id}").select(*rows.columns)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["reading_number"]).withColumn("room_bucket", _room_bucket())
-        buckets = [r[0] for r in fresh.select("room_bucket").distinct().collect()]
-        stored = _batches(spark, f"{out}/readings")
-        if stored is not None:
-            seen = stored.where((F.col("batch") < batch_id) & F.col("room_bucket").isin(buckets)).select("room_bucket", "reading_number")
-            fresh = fresh.join(seen, ["room_bucket", "reading_number"], "left_anti")
-        # Readings of one bucket, or one busy room, are written by several tasks.
-        (fresh.repartition("room_bucket", F.pmod("reading_number", F.lit(8))).write.mode("overwrite").partitionBy("room_bucket")
-         .parquet(f"{out}/readings/batch={batch_id}"))
-        # The schema is given because a batch of re-sent readings writes no file.
-        touched = (spark.read.schema(fresh.schema).parquet(f"{out}/readings/batch={batch_id}")
-                   .select("room_bucket", "branch_number", "room_number").distinct())
-        history = (_batches(spark, f"{out}/readings")
-                   .where((F.col("batch") <= batch_id) & F.col("room_bucket").isin(buckets)).drop("batch"))
-        rooms = history.join(touched, ["room_bucket", "branch_number", "room_number"], "left_semi")
-        write_batch(price_readings(rooms.drop("room_bucket"), rentals, electricity_rate, water_rate),
-                    f"{out}/priced", batch_id)
+        sent = batch.dropDuplicates(["reading_number"]).withColumn("room_bucket", _room_bucket())
+        buckets = [r[0] for r in sent.select("room_bucket").distinct().collect()]
+        seen = before("readings", batch_id, buckets, batch)
+        if seen is not None:
+            sent = sent.join(seen.select("room_bucket", "reading_number"), ["room_bucket", "reading_number"], "left_anti")
+        fresh = _metered(store(sent.drop("room_bucket"), "readings", batch_id))
+        reading = F.struct("recorded_time", "reading_number", "electricity_units", "water_units")
+        last = fresh.groupBy(*ROOM).agg(F.max(reading).alias("last"))
+        latest = before("latest", batch_id, buckets, last)
+        if latest is not None:
+            latest = latest.groupBy(*ROOM).agg(F.max("last").alias("last"))
+        targets, among = _neighbours(fresh, latest, lambda: fresh.unionByName(seen.select(fresh.columns)))
+        charges = store(_priced(targets, among, rentals, electricity_rate, water_rate), "priced", batch_id)
+        if bills is not None:
+            issued = before("bill_lines", batch_id, buckets, charge_lines(charges, bills))
+            store(charge_lines(charges, bills, issued), "bill_lines", batch_id)
+        store(last, "latest", batch_id)
 
     writer = table_stream(spark, source, like, files_per_batch).writeStream.foreachBatch(handle)
     _run(writer, checkpoint)
-    charges = current_charges(spark, out)
-    if bills is not None and "billing_number" in charges.columns:
-        charge_lines(charges, bills).write.mode("overwrite").parquet(f"{out}/bill_lines")
-    return charges
-
-
-def current_charges(spark: SparkSession, out: str) -> DataFrame:
-    """The current priced row of every reading: the one from the latest batch that priced it."""
-    cols = ["reading_number", "branch_number", "room_number", "recorded_time", "previous_reading_number",
-            "electricity_delta", "water_delta", "charge", "billing_number"]
-    priced = _batches(spark, f"{out}/priced")
-    if priced is None:
-        return spark.createDataFrame([], "reading_number long").select("reading_number")
-    latest = priced.groupBy("reading_number").agg(F.max("batch").alias("batch"))
-    return priced.join(latest, ["reading_number", "batch"]).select(*cols)
-
-
-def charge_lines(charges: DataFrame, bills: DataFrame) -> DataFrame:
-    """Pending 'Utility Cost for Room <label>' lines for billed charges, numbered per bill
-    after its highest line by (recorded_time, reading_number)."""
-    billed = charges.where(F.col("billing_number").isNotNull())
-    lines = number_lines(billed, bills, [F.col("recorded_time"), F.col("reading_number")])
+    charges = price_readings(spark.read.parquet(like).limit(0), rentals).select(*CHARGE_COLUMNS)
+    return _newest(spark, f"{out}/priced", charges)
+
+
+def _bucketed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame | None:
+    """All batches of a table stored by room bucket. Its columns are those of ``like``, as batches without rows write no file."""
+    schema = StructType([*like.schema, StructField("room_bucket", IntegerType()), StructField("batch", IntegerType())])
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
+
+
+def _newest(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The row of every reading from the latest batch that wrote one."""
+    rows = _bucketed(spark, path, like)
+    if rows is None:
+        return like
+    newest = rows.groupBy("reading_number").agg(F.max_by(F.struct(*like.columns), "batch").alias("row"))
+    return newest.select("row.*")
+
+
+def current_lines(spark: SparkSession, out: str, bills: DataFrame) -> DataFrame:
+    """The bill lines of all charges of a ``utility_billing_stream`` over ``bills``, with their current amounts."""
+    none = spark.createDataFrame([], "reading_number long, branch_number long, room_number int, recorded_time timestamp_ntz, billing_number long, charge decimal(38,4)")
+    return _newest(spark, f"{out}/bill_lines", charge_lines(none, bills)).drop("reading_number", *ROOM)
+
+
+def charge_lines(charges: DataFrame, bills: DataFrame, issued: DataFrame | None = None) -> DataFrame:
+    """Pending 'Utility Cost for Room <label>' lines for billed charges, with their reading and room.
+
+    A reading that has a line among the ``issued`` ones keeps its number. New lines are numbered per bill after its highest
+    line, stored or issued, by (recorded_time, reading_number).
+    """
+    billed, held = charges.where(F.col("billing_number").isNotNull()), bills.select("billing_number", F.transform("lines", lambda x: F.struct(x["line_number"])).alias("lines"))
+    known = None
+    if issued is not None:
+        numbers = issued.groupBy("reading_number").agg(F.max("line_number").alias("line_number"))
+        known = billed.join(numbers, "reading_number")
+        billed = billed.join(numbers, "reading_number", "left_anti")
+        held = held.unionByName(issued.select("billing_number", F.array(F.struct("line_number")).alias("lines")))
+    lines = number_lines(billed, held, [F.col("recorded_time"), F.col("reading_number")]).select(*charges.columns, "line_number")
+    lines = lines if known is None else lines.unionByName(known)
     name = F.concat(F.lit("Utility Cost for Room "), room_label("branch_number", "room_number"))
-    return intake._pending_line(lines, name, F.col("charge"), F.col("recorded_time"),
-                                line_number=F.col("line_number"))
+    return intake._pending_line(lines, name, F.col("charge"), F.col("recorded_time"), line_number=F.col("line_number"), also=["reading_number", *ROOM])

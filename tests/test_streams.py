@@ -79,3 +79,37 @@ def test_rental_period_stream_continues_numbering_after_restart(spark, small_dir
     ids = [r[0] for r in numbered.where("accepted").select("billing_number").collect()]
     first = bills.agg(F.max("billing_number")).first()[0] + 1
     assert sorted(ids) == list(range(first, first + len(ids)))
+
+
+def test_a_late_reading_changes_amounts_but_no_line_numbers(spark, odd_dir, tmp_path):
+    like, out = f"{odd_dir}/meter_readings.parquet", str(tmp_path / "out")
+    readings, rentals, bills = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("meter_readings", "rentals", "bills"))
+    held_back = F.col("reading_number") % 7 == 0
+    source = _split(readings.where(~held_back), str(tmp_path / "src"), 2, ["recorded_time", "reading_number"])
+
+    def run():
+        got = streams.utility_billing_stream(spark, source, like, rentals, str(tmp_path / "ckpt"), out, bills=bills, files_per_batch=1)
+        lines = spark.read.parquet(f"{out}/bill_lines").groupBy("reading_number").agg(F.collect_set("line_number").alias("n"), F.max_by("amount", "batch").alias("amount"))
+        return got, {r["reading_number"]: (r["n"], r["amount"]) for r in lines.collect()}
+
+    first = run()[1]
+    readings.where(held_back).coalesce(1).write.parquet(str(tmp_path / "src/part9"))
+    got, second = run()
+    compare_frames(got, streams.price_readings(readings, rentals).select(*got.columns))
+    assert {k: v[0] for k, v in first.items()} == {k: second[k][0] for k in first} and all(len(v[0]) == 1 for v in second.values())
+    assert any(first[k][1] != second[k][1] for k in first)
+    lines = streams.current_lines(spark, out, bills)
+    assert lines.count() == lines.select("billing_number", "line_number").distinct().count() == got.where("billing_number is not null").count()
+    old = bills.select("billing_number", F.explode("lines.line_number").alias("line_number"))
+    assert lines.join(old, ["billing_number", "line_number"]).count() == 0
+
+
+def test_readings_in_order_are_priced_without_their_history(spark):
+    fresh = spark.sql("SELECT 2L AS reading_number, timestamp_ntz'2024-02-01' AS recorded_time, 9 AS electricity_units, 9 AS water_units, 1L AS branch_number, 1 AS room_number")
+    last = spark.sql("SELECT 1L AS branch_number, 1 AS room_number, struct(timestamp_ntz'2024-01-01' AS recorded_time, 1L AS reading_number, 5 AS electricity_units, 5 AS water_units) AS last")
+
+    def never():
+        raise AssertionError("the stored readings were read")
+
+    targets, among = streams._neighbours(fresh, last, never)
+    assert targets.count() == 1 and sorted(r["reading_number"] for r in among.collect()) == [1, 2]
