@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.operators import history
 from lodgeflow.operators.intake import commit_intake
-from lodgeflow.plans import audits, cleanup, followups, intake, lookups, management, refresh, reports
+from lodgeflow.plans import audits, cleanup, followups, identities, intake, lookups, management, refresh, reports, vacancies
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.session import run_folder
 from lodgeflow.sources.store import write_new
 from lodgeflow.sources.tables import Tables
+from lodgeflow.streaming import increments
 from lodgeflow.streaming import jobs as streams
 
 
@@ -352,6 +354,30 @@ def utility_billing_stream(spark: SparkSession, path: str) -> DataFrame:
                                           f"{run}/checkpoint", f"{run}/out", 8.0, 22.0, bills=t.bills)
 
 
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return increments.account_statements(spark, f"{t.root}/bills*.parquet", f"{t.root}/payments*.parquet",
+                                         run_folder(spark, "account_statements"))
+
+
+# Guests, rooms and contacts over time
+
+def guest_identities(spark: SparkSession, path: str) -> DataFrame:
+    return identities.guest_identities(_t(spark, path).guests)
+
+
+def vacancy_calendar(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return vacancies.vacancy_calendar(t.branches, t.rentals, t.reservations)
+
+
+def contact_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every contact that customers ever booked with and when it was valid, stored so that later bookings can be added."""
+    said = _t(spark, path).reservations.withColumn("booking_contact", F.trim("booking_contact"))
+    return history.record(said.where("customer_num is not null"), run_folder(spark, "contact_history"), 0,
+                          "customer_num", ["booking_contact"], "created_time", "reservation_number")
+
+
 # Added reports
 
 def branch_occupancy(spark: SparkSession, path: str) -> DataFrame:

@@ -226,8 +226,11 @@ def bill_months(bills: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("amount")))
 
 
-def _monthly_by_customer(bills: DataFrame) -> DataFrame:
-    """Bill-months folded per (customer, year, month): max, sum, count of amounts and row count."""
+def monthly_by_customer(bills: DataFrame) -> DataFrame:
+    """Bill-months folded per (customer, year, month): max, sum, count of amounts and row count.
+
+    Rows of separate sets of bills can be put together: the reports below fold them further.
+    """
     return (bill_months(bills)
             .groupBy("customer_num", "year", "month")
             .agg(F.max("amount").alias("max_amount"), F.sum("amount").alias("sum_amount"),
@@ -241,7 +244,11 @@ def _with_nationality(df: DataFrame, guests: DataFrame) -> DataFrame:
 
 def monthly_max_payment(bills: DataFrame, guests: DataFrame) -> DataFrame:
     """Highest amount billed to one bill within a calendar month, per year, month and nationality."""
-    m = _with_nationality(_monthly_by_customer(bills), guests)
+    return max_by_nationality(monthly_by_customer(bills), guests)
+
+
+def max_by_nationality(monthly: DataFrame, guests: DataFrame) -> DataFrame:
+    m = _with_nationality(monthly, guests)
     return (m.groupBy("year", "month", "nationality")
             .agg(F.max("max_amount").cast("decimal(29,4)").alias("max_billed"),
                  F.sum("n_rows").cast("long").alias("bill_months")))
@@ -249,7 +256,11 @@ def monthly_max_payment(bills: DataFrame, guests: DataFrame) -> DataFrame:
 
 def monthly_avg_payment(bills: DataFrame, guests: DataFrame) -> DataFrame:
     """Average amount billed to one bill within a calendar month, per year, month and nationality."""
-    m = _with_nationality(_monthly_by_customer(bills), guests)
+    return avg_by_nationality(monthly_by_customer(bills), guests)
+
+
+def avg_by_nationality(monthly: DataFrame, guests: DataFrame) -> DataFrame:
+    m = _with_nationality(monthly, guests)
     out = (m.groupBy("year", "month", "nationality")
            .agg(F.sum("sum_amount").alias("s"), F.sum("n_amount").alias("n"),
                 F.sum("n_rows").cast("long").alias("bill_months")))
