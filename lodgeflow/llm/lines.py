@@ -23,6 +23,8 @@ from lodgeflow.session import store_reliably
 SHARD_KEYS = 50_000
 #: Filters take about 2.5 bytes a frequent line; beyond this many lines, documents and frequent lines are joined.
 BROADCAST_KEYS = 20_000_000
+#: Lines that a filter accepts wrongly are listed by name up to this many, some 50 MB on the driver; beyond it, too, the tables are joined.
+EXCEPTIONS = 500_000
 SLOTS = 4
 
 
@@ -189,8 +191,9 @@ def drop_frequent_lines(
             yield batch[_marked(list(batch["line"]), filters.value)]
 
     # About one in 8,000 of the other lines.
-    wrong = counts.where(F.col("n_docs") < min_docs).select("line").mapInPandas(accepted, "line binary").limit(broadcast_keys + 1).collect()
-    if len(wrong) > broadcast_keys:
+    most = min(broadcast_keys, EXCEPTIONS)
+    wrong = counts.where(F.col("n_docs") < min_docs).select("line").mapInPandas(accepted, "line binary").limit(most + 1).collect()
+    if len(wrong) > most:
         return _dropped_by_join(docs, frequent, min_chars, text)
     exceptions = context.broadcast({bytes(r["line"]) for r in wrong})
 

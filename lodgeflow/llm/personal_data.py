@@ -1,17 +1,19 @@
 """Personal data in texts: fixed patterns, and a skip-chain conditional random field for what they miss.
 
 The patterns find well-formed e-mail and IP addresses, payment cards and phone numbers. The random field
-labels all tokens that hold a digit or an at sign. Its factors are a token's own shape, its
-neighbours on the line (the chain) and other mentions of similar tokens anywhere in the document
-(the skip edges), so a number written badly in one place takes the label it clearly has in
+labels all tokens that hold a digit or an at sign, in every document that has one. Its factors are a token's own
+shape and the word before it, its neighbours on the line (the chain) and other mentions of similar tokens anywhere
+in the document (the skip edges), so a number written badly in one place takes the label it clearly has in
 another. The graph has loops; labels come from loopy message passing. Weights are learned by
-pseudo-likelihood on a bounded sample, with the patterns' own matches as labels.
+pseudo-likelihood on a bounded sample, with the patterns' own matches as labels. Each match is learned from twice:
+as it stands, and with what badly written ones lack hidden, which leaves its length and its context.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,14 @@ SPACES = re.compile(r"\s+")
 EDGE = ".,;:!?\"'()[]{}<>|"
 #: Sure enough to report a token that no pattern found.
 CERTAIN = 0.9
+#: Characters of a text that are learned from, so that the sample fits the driver.
+SAMPLE_CHARS = 20_000
+WORD_BEFORE = re.compile(r"([^\W\d_]+)[^\w]*$")
+#: Words before a token are told apart by so many hash values.
+WORDS = 64
+SHAPES = 15 + WORDS
+#: The shapes that a badly written address or phone number lacks: a dot after the at sign, and a leading plus.
+FORMAT = [2, 3]
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -91,23 +101,36 @@ def tokens(text: str) -> Tokens:
             end -= 1
         if start < end:
             spans.append((start, end))
-    shapes, seen, skip = [], {}, []
+    near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] <= 3]
+    digits = ["".join(DIGITS.findall(text[a:b])) for a, b in spans]
+    worded = [any(c.isalpha() or c == "@" for c in text[a:b]) for a, b in spans]
+    # A number may be written in several tokens, which then count together.
+    first = list(range(len(spans)))
+    for i, j in near:
+        if not worded[i] and not worded[j] and not text[spans[i][1] : spans[j][0]].strip(" ()"):
+            first[j] = first[i]
+    together = [""] * len(spans)
+    for i, at in enumerate(first):
+        together[at] += digits[i]
+    valid = [16 <= len(number) < 20 and luhn(number) for number in together]
+    shapes, seen, skip = np.zeros((len(spans), SHAPES)), {}, []
     for i, (a, b) in enumerate(spans):
-        t = text[a:b]
-        digits = "".join(DIGITS.findall(t))
-        n, letters = len(digits), any(c.isalpha() for c in t)
-        shapes.append((
-            1, "@" in t, "@" in t and "." in t.rpartition("@")[2], t[0] == "+", t.count(".") == 3 and not letters, letters, not letters and n < 5,
+        t, n, letters, whole = text[a:b], len(digits[i]), any(c.isalpha() for c in text[a:b]), len(together[first[i]])
+        shapes[i, :15] = (
+            1, "@" in t, "@" in t and "." in t.rpartition("@")[2], t[0] == "+", t.count(".") == 3 and not letters and n <= 12, letters, not letters and n < 5,
             not letters and 5 <= n < 8, not letters and 8 <= n < 16, not letters and 16 <= n < 20, n >= 20, "=" in t or "_" in t, "-" in t,
-        ))
+            not letters and n < whole and 8 <= whole < 16, not letters and valid[first[i]],
+        )
+        start = spans[first[i]][0]
+        if word := WORD_BEFORE.search(text, max(0, start - 30), start):
+            shapes[i, 15 + crc32(word.group(1).lower().encode("utf-8", "surrogatepass")) % WORDS] = 1
         # Similar tokens: the same letters and digits, or the same last seven digits. Each is tied to the mention before it.
-        for key in {re.sub(r"\W", "", t).lower()} | ({digits[-7:]} if n >= 7 and not letters else set()):
+        for key in {re.sub(r"\W", "", t).lower()} | ({digits[i][-7:]} if n >= 7 and not letters else set()):
             if len(key) > 4:
                 if key in seen:
                     skip.append((seen[key], i))
                 seen[key] = i
-    near = [(i, i + 1) for i in range(len(spans) - 1) if spans[i + 1][0] - spans[i][1] <= 3]
-    return Tokens(spans, np.array(shapes, float).reshape(-1, 13), np.array(near, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2))
+    return Tokens(spans, shapes, np.array(near, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2))
 
 
 def labels(found: Tokens, base: list[Span]) -> np.ndarray:
@@ -136,21 +159,25 @@ def _around(pairs: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def learn(sample: list[str], steps: int = 300) -> Weights:
     """Pseudo-likelihood: each token's label is predicted from its shape and the labels around it."""
-    features, answers = [np.zeros((0, 13 + 10))], [np.zeros((0, 5))]
+    features, answers = [np.zeros((0, SHAPES + 10))], [np.zeros((0, 5))]
     for text in sample:
         found = tokens(text)
         if found.spans:
             y = np.eye(5)[labels(found, base_spans(text))]
             features.append(np.hstack([found.shapes, _around(found.chain, y), _around(found.skip, y)]))
             answers.append(y)
+            hidden = found.shapes[y[:, 0] == 0]
+            hidden[:, FORMAT] = 0
+            features.append(np.hstack([hidden, np.zeros((len(hidden), 10))]))
+            answers.append(y[y[:, 0] == 0])
     x, y = np.vstack(features), np.vstack(answers)
     w = np.zeros((x.shape[1], 5))
     for _ in range(steps if len(x) else 0):
         z = np.exp(x @ w - (x @ w).max(axis=1, keepdims=True))
         w += 0.5 * (x.T @ (y - z / z.sum(axis=1, keepdims=True)) / len(x) - 1e-3 * w)
-    chain, skip = w[13:18], w[18:]
+    chain, skip = w[SHAPES : SHAPES + 5], w[SHAPES + 5 :]
     # Similar tokens agree at least this much, also where the sample repeats none.
-    return Weights(w[:13], (chain + chain.T) / 2, (skip + skip.T) / 2 + 3 * np.eye(5))
+    return Weights(w[:SHAPES], (chain + chain.T) / 2, (skip + skip.T) / 2 + 3 * np.eye(5))
 
 
 def beliefs(found: Tokens, w: Weights, known: np.ndarray, rounds: int = 12) -> np.ndarray:
@@ -182,15 +209,15 @@ def find_spans(text: str | None, w: Weights) -> tuple[list[Span], list[Span]]:
     found = tokens(text)
     known = labels(found, base)
     more: list[Span] = []
-    if len(found.skip) and (known > 0).any():
+    if (known == 0).any():
         p = beliefs(found, w, known)
         best = np.where((known == 0) & (p.max(axis=1) >= CERTAIN), p.argmax(axis=1), 0)
-        # Reported only where a chain of similar mentions leads to it; a shape alone is no proof.
-        tied = known > 0
-        while (grown := tied | (_around(found.skip, tied.astype(int)) > 0)).sum() > tied.sum():
-            tied = grown
-        for i in np.flatnonzero((best > 0) & tied):
-            more.append((int(best[i]) - 1, *found.spans[i]))
+        neighbours = set(map(tuple, found.chain.tolist()))
+        for i in np.flatnonzero(best).tolist():
+            kind, (start, end) = int(best[i]) - 1, found.spans[i]
+            if more and best[i - 1] == best[i] and (i - 1, i) in neighbours:
+                start = more.pop()[1]
+            more.append((kind, start, end))
     return base, sorted(base + more)
 
 
@@ -198,14 +225,15 @@ def scan_personal_data(docs: DataFrame, sample_texts: int = 2_000, text: str = "
     """`docs` with `base` and `spans`, arrays of struct kind, start, end (characters, end exclusive) in order of
     kind and start: the patterns' matches, and those with what the random field adds.
 
-    It is trained on up to `sample_texts` distinct texts with digits or at signs, picked by hash. Null and empty texts
+    It is trained on up to `sample_texts` distinct texts with digits or at signs, picked by hash, and on the first
+    `SAMPLE_CHARS` characters of each; every text is scanned whole. Null and empty texts
     have no spans. Columns named `base` or `spans` are replaced, others stay as they are.
     """
     marked = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.col("text").rlike("[0-9@]"))
     # Thinned by hash first, so that tasks hand over about as many texts as are asked for, not as many each.
     every = max(1, marked.count() // sample_texts)
     few = marked.where(F.pmod("hash", F.lit(every)) == 0).dropDuplicates(["hash"])
-    weights = learn([r["text"] for r in few.orderBy("hash").limit(sample_texts).collect()])
+    weights = learn([r["text"] for r in few.orderBy("hash").limit(sample_texts).select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()])
     kind = "array<struct<kind:string,start:int,end:int>>"
 
     @F.pandas_udf(f"base {kind}, spans {kind}")

@@ -40,6 +40,22 @@ def test_other_mentions_take_the_label(spark):
     assert personal_data_report(frame.limit(0)).count() == 0
 
 
+def test_badly_written_numbers_are_found_and_others_left_alone():
+    rng = random.Random(2)
+    number = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    card = lambda: next(c for c in iter(lambda: number(16), "") if luhn(c))
+    fillers = ["room 12", "in 2024", "on 2024-01-02", "3.14 or 2.5", "order no7", "page 3, 14", "v1.2.3", f"no. {number(16)}"]
+    known = [f"call +{number(2)} {number(3)} {number(4)} {number(3)}", "pay with 4111 1111 1111 1111", "mail jo@mail.example.com", "from 10.0.0.7"]
+    weights = learn([f"Please {rng.choice(known)} {rng.choice(fillers)}, or {rng.choice(fillers)}." for _ in range(1500)])
+    planted = [(f"{number(3)} {number(4)} {number(4)}", 3) for _ in range(40)] + [(".".join(c[i : i + 4] for i in range(0, 16, 4)), 2) for c in (card() for _ in range(40))]
+    hits = wrong = 0
+    for bad, kind in planted:
+        text = f"Please {'call' if kind == 3 else 'pay with'} {bad} now"
+        hits += (kind, text.index(bad), text.index(bad) + len(bad)) in find_spans(text, weights)[1]
+        wrong += len(find_spans(f"Nothing {rng.choice(fillers[:7])}, and {rng.choice(fillers[:7])} here", weights)[1])
+    assert hits >= 76 and wrong == 0
+
+
 def test_long_text_is_read_whole():
     text = "7 x@ " * 50_000 + "a@b.cc"
     found = find_spans(text, learn([]))
