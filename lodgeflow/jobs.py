@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators import history
 from lodgeflow.operators.intake import commit_intake
-from lodgeflow.plans import audits, cleanup, followups, identities, intake, lookups, management, refresh, reports, vacancies
+from lodgeflow.plans import (audits, cleanup, erasure, followups, identities, intake, lookups, management, refresh, reports,
+                             usage, vacancies)
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.session import run_folder
 from lodgeflow.sources.store import write_new
@@ -378,6 +379,23 @@ def contact_history(spark: SparkSession, path: str) -> DataFrame:
                           "customer_num", ["booking_contact"], "created_time", "reservation_number")
 
 
+def erase_old_guests(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return erasure.erase_old_guests(t.guests, t.reservations, t.rentals, run_folder(spark, "erase_old_guests"))
+
+
+# Usage
+
+def monthly_utility_usage(spark: SparkSession, path: str) -> DataFrame:
+    return usage.monthly_utility_usage(_t(spark, path).meter_readings)
+
+
+def overdue_returns(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return usage.overdue_returns(t.stock_entries, t.supplies).select(
+        "entry_number", "branch_number", "supply_number", "quantity", "due_time", "on_time", "late", "still_out")
+
+
 # Added reports
 
 def branch_occupancy(spark: SparkSession, path: str) -> DataFrame:

@@ -29,7 +29,7 @@ def validity(statements: DataFrame, key: str, values: list[str], at: str, number
     told = counted.select(key, "valid_from", F.col(f"said.{number}").alias(number), F.struct(*[F.col(f"said.{v}").alias(v) for v in values]).alias("told"), F.lit(True).alias("any"))
     changes = previous_in_order(told, [key], "valid_from", ["told", "any"]).where("prev_any is null or not (told <=> prev_told)").select(key, "valid_from", number, "told")
     # Seen backwards in time, the next change is the one before.
-    backwards = changes.withColumn("_back", -F.unix_micros(F.col("valid_from").cast("timestamp")))
+    backwards = changes.withColumn("_back", F.lit("2000-01-01").cast("timestamp_ntz") - F.col("valid_from"))
     ended = previous_in_order(backwards, [key], "_back", ["valid_from"])
     return ended.select(key, *[F.col(f"told.{v}").alias(v) for v in values], "valid_from", F.col("prev_valid_from").alias("valid_to"), number)
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.functions import age_at, code, full_name, room_label, ts
-from lodgeflow.operators.numbering import position_by
 from lodgeflow.operators.patching import apply_patches
+from lodgeflow.operators.selection import nth_smallest
 from lodgeflow.plans.common import DEFAULT_AS_OF
+from lodgeflow.session import store_reliably
 from lodgeflow.sources import model
 
 
@@ -75,19 +76,15 @@ def meter_readings_v2_schema(meter_readings: DataFrame) -> T.StructType:
 def relabel_entry_sample(stock_entries: DataFrame, percent: int = 54, seed: int = 42) -> DataFrame:
     """Relabel a seeded ``percent`` of distinct ledger entries, rounded up, as 'W'.
 
-    Entries are ordered by the hex MD5 of '<seed>-<entry_number>' (ties by
-    entry_number); positions come from the distributed numbering routine, and
-    the cut is ceil(n * percent / 100) computed in exact integers.
+    Entries are taken in order of the hex MD5 of '<seed>-<entry_number>' (ties by
+    entry_number), ceil(n * percent / 100) of them. The last one is found by counting digits, so the
+    ledger is never ordered.
     """
-    e = model.distinct_entries(stock_entries.select("entry_number", "entry_type"), "entry_type")
+    e = store_reliably(model.distinct_entries(stock_entries.select("entry_number", "entry_type"), "entry_type"), "entries")
     order_key = F.concat(F.md5(F.concat(F.lit(f"{seed}-"), F.col("entry_number").cast("string"))),
                          F.lpad(F.col("entry_number").cast("string"), 20, "0"))
-    ranked = position_by(e.withColumn("_order", order_key), "_order", "_pos")
-    n = e.agg(F.count(F.lit(1))).scalar()
-    cut = F.floor((n * F.lit(int(percent)) + F.lit(99)) / F.lit(100))
-    return ranked.select("entry_number",
-                         F.when(F.col("_pos") <= cut, F.lit("W")).otherwise(F.col("entry_type"))
-                         .alias("entry_type"))
+    last = nth_smallest(e.select(order_key.alias("order")), "order", -(-e.count() * int(percent) // 100))
+    return e.select("entry_number", F.when(order_key <= F.lit(last), F.lit("W")).otherwise(F.col("entry_type")).alias("entry_type"))
 
 
 def repair_entry_quantities(stock_entries: DataFrame, fill: int = 5) -> DataFrame:

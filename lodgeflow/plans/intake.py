@@ -20,7 +20,7 @@ from lodgeflow.functions import (age_at, code, day_boundaries, full_name, norm_t
                                  room_label, ts)
 from lodgeflow.operators.intake import (IntakeResult, number_accepted, number_accepted_as,
                                         number_lines, with_verdict)
-from lodgeflow.operators.intervals import covering, earliest_covering_bill
+from lodgeflow.operators.intervals import earliest_covering_bill
 from lodgeflow.operators.numbering import max_of, position_by
 from lodgeflow.operators.ordering import previous_in_order
 from lodgeflow.plans.common import ACCOUNTANT, CLEANER, DEFAULT_AS_OF, MANAGER, SECURITY
@@ -407,15 +407,19 @@ def link_utility_readings(outcome: DataFrame) -> DataFrame:
 
 def _customer_rental_at(rentals: DataFrame, requests: DataFrame, at: str) -> DataFrame:
     """Per request, the lowest-numbered rental listing its customer whose dates cover the
-    request's date (null end never covers)."""
-    stays = (rentals.select("rental_number", "start_time", "end_time",
-                            F.explode(F.array_distinct("guests")).alias("customer_num"))
-             .where(F.col("customer_num").isNotNull())
+    request's date (null end never covers).
+
+    Stays become one row per customer and day before they meet the requests, so a customer with
+    very many stays and requests costs their sum, not their product.
+    """
+    first, last = F.to_date("start_time"), F.to_date("end_time")
+    stays = (rentals.where(first <= last)
+             .select("rental_number", first.alias("first"), last.alias("last"), F.explode(F.array_distinct("guests")).alias("customer_num"))
              .join(requests.select("customer_num").distinct(), "customer_num", "left_semi"))
-    hits = covering(requests.select("request_id", "customer_num", F.col(at).alias("_at")),
-                    stays, ["customer_num"], F.to_date("_at"), F.to_date("start_time"),
-                    F.to_date("end_time"))
-    return hits.groupBy("request_id").agg(F.min("rental_number").alias("rental_number"))
+    days = (stays.select("customer_num", "rental_number", F.explode(F.sequence("first", "last")).alias("_day"))
+            .groupBy("customer_num", "_day").agg(F.min("rental_number").alias("rental_number")))
+    return (requests.select("request_id", "customer_num", F.to_date(at).alias("_day"))
+            .join(days, ["customer_num", "_day"]).select("request_id", "rental_number"))
 
 
 def add_requested_services(room_services: DataFrame, rentals: DataFrame, bills: DataFrame,
@@ -504,10 +508,9 @@ def withdraw_supplies(stock_entries: DataFrame, staff: DataFrame, requests: Data
                       as_of: dt.datetime = DEFAULT_AS_OF) -> IntakeResult:
     """Record withdrawals at the first recorder's branch under its lowest-numbered
     accountant, with all their recorders. Stock is not checked."""
-    first = requests.select("request_id", F.get("recorders", 0).alias("_first"))
     branch = staff.select(F.col("employee_num").alias("_first"), "branch_number")
     acc = model.lowest_role_holder(staff, ACCOUNTANT, "accountant_num")
-    r = (requests.drop("branch_number").join(first, "request_id")
+    r = (requests.drop("branch_number").withColumn("_first", F.get("recorders", 0))
          .join(branch, "_first", "left").join(acc, "branch_number", "left"))
     r = with_verdict(r, (F.col("accountant_num").isNull(), "no accountant"))
     r = number_accepted(r, "request_id", max_of(stock_entries, "entry_number"), "entry_number")

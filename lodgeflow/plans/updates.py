@@ -18,8 +18,7 @@ from lodgeflow.sources import model
 def update_payroll_amounts(payments: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply (transaction_number, amount) patches to wage payments only; bill payments
     never change. Returns the whole new payments table."""
-    wages = payments.where(F.col("wage").isNotNull()).select("transaction_number")
-    return apply_patches(payments, patches, ["transaction_number"], ["amount"], eligible=wages)
+    return apply_patches(payments, patches, ["transaction_number"], ["amount"], where=F.col("wage").isNotNull())
 
 
 def update_customer_contacts(guests: DataFrame, patches: DataFrame) -> DataFrame:
@@ -59,9 +58,8 @@ def update_maintenance_status(inspections: DataFrame, patches: DataFrame) -> Dat
 
 def update_check_in_dates(reservations: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply (reservation_number, check_in_date) patches to reservations holding a room."""
-    holding = reservations.where(F.size("rooms") > 0).select("reservation_number")
     return apply_patches(reservations, patches, ["reservation_number"], ["check_in_date"],
-                         eligible=holding)
+                         where=F.size("rooms") > 0)
 
 
 def update_feedback(guests: DataFrame, patches: DataFrame) -> DataFrame:

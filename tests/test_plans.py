@@ -10,8 +10,11 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeflow import jobs
+from lodgeflow.plans import updates
+from lodgeflow.sources.tables import Tables
 
 STREAMS = {"rental_period_stream", "stock_on_hand_stream", "utility_billing_stream"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
@@ -51,3 +54,10 @@ def test_ledger_is_hashed_not_sorted(spark, small_dir, name):
 def test_rentals_are_read_once(spark, small_dir, name):
     scans = [l for l in _plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "FileScan" in l and "rentals.parquet" in l]
     assert len(scans) == 1
+
+
+def test_updates_read_their_table_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    patches = spark.createDataFrame([(1, 5, None)], "transaction_number long, amount int, check_in_date date").withColumn("reservation_number", F.lit(1))
+    for result, table in ((updates.update_payroll_amounts(t.payments, patches), "payments"), (updates.update_check_in_dates(t.reservations, patches), "reservations")):
+        assert _plan(result).count(f"{table}.parquet") == 1

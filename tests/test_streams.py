@@ -113,3 +113,16 @@ def test_readings_in_order_are_priced_without_their_history(spark):
 
     targets, among = streams._neighbours(fresh, last, never)
     assert targets.count() == 1 and sorted(r["reading_number"] for r in among.collect()) == [1, 2]
+
+
+def test_costs_and_readings_match_in_any_order_of_arrival(spark, small_dir, tmp_path):
+    from lodgeflow.streaming.links import link_costs_stream
+
+    readings = spark.read.parquet(f"{small_dir}/meter_readings.parquet")
+    costs = readings.dropDuplicates(["reading_number"]).select((F.col("reading_number") + 1000).alias("utility_cost_number"), "reading_number", "recorded_time")
+    paths = {"costs": str(tmp_path / "costs"), "readings": str(tmp_path / "readings")}
+    for part in (0, 1, 2):  # a third arrives together, a third each way round
+        for name, rows, turn in (("costs", costs, part), ("readings", readings, (part * 2) % 3)):
+            rows.where(F.col("reading_number") % 3 == turn).coalesce(1).write.mode("append").parquet(paths[name])
+        got = link_costs_stream(spark, paths["costs"], paths["readings"], str(tmp_path / "ckpt"), str(tmp_path / "out"), delay="4000 days")
+    compare_frames(got, costs.select("utility_cost_number", "reading_number"))
