@@ -8,12 +8,14 @@ take an output folder as well.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import history
 from lodgeflow.operators.intake import commit_intake
-from lodgeflow.plans import (audits, cleanup, erasure, followups, identities, intake, lookups, management, refresh, reports,
+from lodgeflow.plans import (audits, cleanup, erasure, followups, identities, intake, lookups, management, planning, refresh, reports,
                              usage, vacancies)
 from lodgeflow.plans.common import CLEANER, DEFAULT_AS_OF
 from lodgeflow.session import run_folder
@@ -384,6 +386,18 @@ def erase_old_guests(spark: SparkSession, path: str) -> DataFrame:
     return erasure.erase_old_guests(t.guests, t.reservations, t.rentals, run_folder(spark, "erase_old_guests"))
 
 
+# Planning
+
+def assign_rooms(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return planning.assign_rooms(t.reservations, t.branches)
+
+
+def arrivals_forecast(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return planning.arrivals_forecast(t.branches, t.rentals, t.reservations, dt.datetime(2026, 6, 14))
+
+
 # Usage
 
 def monthly_utility_usage(spark: SparkSession, path: str) -> DataFrame:
