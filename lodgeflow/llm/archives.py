@@ -3,8 +3,8 @@
 An ARC file opens with a record that names its version and the fields of the header lines that follow;
 each record is such a line and as many bytes as it declares. The converter derives what WARC wants
 besides: record identifiers, ISO timestamps, record types and digests.
-WARC files are written by Spark's text writer: a record is one "line" whose separator is the two
-line ends that close a WARC record.
+Each WARC record is a gzip member of its own, so that readers can start at any record. Spark's text writer
+puts the members into files: each is one "line" whose separator is the zero byte that ends a member.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,8 +109,15 @@ def mark_revisits(records: DataFrame, order: Column) -> DataFrame:
     )
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A compressed record without its last byte, which is always zero: the highest of the record's size. A record of
+    16 MiB or more, where it would not be, is followed by an empty member."""
+    member = gzip.compress(record, 6, mtime=0)
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+
+
 def write_warcs(records: DataFrame, path: str, records_per_file: int = 2_000) -> None:
-    """Gzipped WARC files in a new folder. Revisits keep their response's headers, not its payload."""
+    """WARC files in a new folder, gzipped record by record. Revisits keep their own headers, not the payload."""
     revisit = F.col("warc_type") == "revisit"
     block = F.concat("head", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     line = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value))
@@ -122,8 +130,16 @@ def write_warcs(records: DataFrame, path: str, records_per_file: int = 2_000) ->
         line("Content-Type", F.when(F.length("head") > 0, F.lit("application/http; msgtype=response")).otherwise(F.col("content_type"))),
         line("Content-Length", F.length(block).cast("string")),
     )
-    whole = F.concat(head.cast("binary"), F.lit(b"\r\n\r\n"), block).cast("string")
-    records.select(whole.alias("record")).write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=records_per_file).text(path)
+    whole = F.concat(head.cast("binary"), F.lit(b"\r\n\r\n"), block, F.lit(b"\r\n\r\n"))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):
+                part = batch.column("record").slice(at, 100)
+                yield pa.RecordBatch.from_arrays([pa.array([gzip_member(r.as_py()) for r in part], pa.binary())], ["record"])
+
+    members = records.select(whole.alias("record")).mapInArrow(compress, "record binary")
+    members.select(F.col("record").cast("string")).write.options(lineSep="\0", maxRecordsPerFile=records_per_file).text(path)
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -139,7 +155,7 @@ def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warcs(spark: SparkSession, path: str) -> DataFrame:
-    """The records (see `WARC`) of all gzipped WARC files in a folder."""
+    """The records (see `WARC`) of all gzipped WARC files in a folder, whatever the names of the files."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,7 +167,7 @@ def read_warcs(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((*named, head["warc-payload-digest"].removeprefix("sha1:"), block[: cut.end()] if cut else b"", block[cut.end() :] if cut else block))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in WARC.split(", ")])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(path)
     return files.select("content").mapInPandas(parse, WARC)
 
 
@@ -165,18 +181,19 @@ def converted_pages(archives: DataFrame, page_field: str = "X-Page-Id") -> DataF
     """Converts ARC archives to WARC files in the shared folder, reads them back and reports each page.
 
     `page_id` comes from a header field that the crawler stored with each page. Of pages with equal
-    payloads, empty ones included, the one with the largest id is the response.
+    payloads, empty ones included, the one with the largest id is the response. A revisit's size is that of
+    its response's payload; what a server declared may be another, as for compressed transfer.
     """
     page = http_field("head", page_field).cast("long")
     records = store_reliably(convert_arcs(archives), "arc_records")
     path = run_folder(archives.sparkSession, "warc")
     write_warcs(mark_revisits(records, page), path)
     back = read_warcs(archives.sparkSession, path).select(
-        "record_id", "warc_type", "refers_to", "payload_digest", page.alias("page_id"),
-        F.when(F.col("warc_type") == "revisit", http_field("head", "Content-Length").cast("long")).otherwise(F.length("payload")).alias("payload_bytes"),
+        "record_id", "warc_type", "refers_to", "payload_digest", page.alias("page_id"), F.length("payload").cast("long").alias("payload_bytes")
     )
     back = store_reliably(back, "warc_pages")
-    target = back.where("refers_to IS NULL").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("target"))
-    return back.join(target, "refers_to", "left").select(
-        "page_id", F.col("payload_bytes").cast("long").alias("payload_bytes"), "payload_digest", F.col("warc_type").alias("record_type"), F.col("target").alias("refers_to")
-    )
+    whole = back.where("refers_to IS NULL")
+    target = whole.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("target"), "payload_bytes")
+    revisits = back.where("refers_to IS NOT NULL").drop("payload_bytes").join(target, "refers_to", "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), F.col("target").alias("refers_to")]
+    return whole.withColumn("target", F.lit(None).cast("long")).select(*columns).unionByName(revisits.select(*columns))

@@ -1,8 +1,10 @@
 import gzip
+import os
+import zlib
 
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.archives import FIELDS, arc_records, convert_arcs, converted_pages, iso_date, mark_revisits, read_warcs, write_warcs
+from lodgeflow.llm.archives import FIELDS, arc_records, convert_arcs, converted_pages, gzip_member, iso_date, mark_revisits, read_warcs, write_warcs
 
 # Archives made up for the tests.
 
@@ -42,6 +44,28 @@ def test_payloads_survive_the_files(spark, tmp_path):
     assert sorted(r["record_id"] for r in records.collect()) == sorted(r["record_id"] for r in back.values())
 
 
+def test_each_record_is_a_gzip_member(spark, tmp_path):
+    pages = [(i, f"http://{i}/", os.urandom(50) * i) for i in range(1, 12)]
+    write_warcs(mark_revisits(convert_arcs(spark.createDataFrame([("x", arc(1, pages))], "path string, content binary")), F.col("uri")), str(tmp_path / "warc"))
+    members = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        rest = file.read_bytes()
+        while rest:
+            reader = zlib.decompressobj(31)
+            members.append(reader.decompress(rest))
+            assert reader.eof
+            rest = reader.unused_data
+    assert len(members) == 11 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    large = bytes(17 << 20)
+    assert gzip.decompress(gzip_member(large) + b"\0") == large
+
+
+def test_sizes_do_not_rest_on_what_the_server_declared(spark):
+    wrong = arc(1, PAGES[:2]).replace(b"Content-Length: 4", b"Content-Length: 9")
+    got = {r["page_id"]: (r["payload_bytes"], r["record_type"]) for r in converted_pages(spark.createDataFrame([("x", wrong)], "path string, content binary")).collect()}
+    assert got == {1: (4, "revisit"), 2: (4, "response")}
+
+
 def test_damaged_archives():
     whole = arc(1, PAGES[:2])
     assert [h["URL"] for _, h, _ in arc_records(b"no header\n" + whole)] == ["http://a/ b", "http://b/"]
