@@ -14,6 +14,7 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,6 +46,19 @@ def iso_date(stamp: str) -> str:
     return f"{s[:4]}-{s[4:6]}-{s[6:8]}T{s[8:10]}:{s[10:12]}:{s[12:14]}Z"
 
 
+def unpacked(data: bytes, chunk: int = 16_384) -> bytes:
+    """The content of a gzip file of any number of members. Each is read in chunks, as a reader copies what follows a
+    member in its last chunk; given the whole rest of the file at once, it would copy that for every record."""
+    parts, at = [], 0
+    while at < len(data):
+        reader = zlib.decompressobj(31)
+        while not reader.eof and at < len(data):
+            parts.append(reader.decompress(data[at : at + chunk]))
+            at += chunk
+        at = min(at, len(data)) - len(reader.unused_data)
+    return b"".join(parts)
+
+
 def arc_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and content of each record after the first. A line that is no header is
     skipped; a record cut off by the end of the archive holds what is left."""
@@ -81,7 +95,7 @@ def convert_arcs(archives: DataFrame) -> DataFrame:
             for path, content in zip(batch["path"], batch["content"], strict=True):
                 data = bytes(content or b"")
                 rows = []
-                for at, head, block in arc_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                for at, head, block in arc_records(unpacked(data) if data[:2] == b"\x1f\x8b" else data):
                     uri = head["URL"]
                     cut = re.search(rb"\r?\n\r?\n", block) if block.startswith(b"HTTP/") else None
                     payload = block[cut.end() :] if cut else block
@@ -161,7 +175,7 @@ def read_warcs(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch["content"]:
                 rows = []
-                for head, block in warc_records(gzip.decompress(content)):
+                for head, block in warc_records(unpacked(content)):
                     cut = re.search(rb"\r?\n\r?\n", block) if head["content-type"].startswith("application/http") else None
                     named = [head.get(k) for k in ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-refers-to")]
                     rows.append((*named, head["warc-payload-digest"].removeprefix("sha1:"), block[: cut.end()] if cut else b"", block[cut.end() :] if cut else block))

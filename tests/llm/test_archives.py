@@ -4,7 +4,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.archives import FIELDS, arc_records, convert_arcs, converted_pages, gzip_member, iso_date, mark_revisits, read_warcs, write_warcs
+from lodgeflow.llm.archives import FIELDS, arc_records, convert_arcs, converted_pages, gzip_member, iso_date, mark_revisits, read_warcs, unpacked, write_warcs
 
 # Archives made up for the tests.
 
@@ -50,6 +50,7 @@ def test_each_record_is_a_gzip_member(spark, tmp_path):
     members = []
     for file in (tmp_path / "warc").glob("part-*"):
         rest = file.read_bytes()
+        assert unpacked(rest, 7) == gzip.decompress(rest)
         while rest:
             reader = zlib.decompressobj(31)
             members.append(reader.decompress(rest))
