@@ -119,7 +119,7 @@ def rental_period_stream(spark: SparkSession, source: str, like: str, staff: Dat
     output), and writes to folders named by batch id; a replayed batch rewrites
     its own folders with the same numbers, so no period is opened twice.
     """
-    base_max = bills.agg(F.max("billing_number")).scalar()
+    base_max = F.lit(bills.agg(F.max("billing_number")).first()[0] or 0)  # read once, not in every batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         periods = rental_periods_batch(batch.dropDuplicates(["rental_number"]), staff)
