@@ -23,12 +23,13 @@ def guest_identities(guests: DataFrame) -> DataFrame:
         F.concat(F.array(F.struct(F.lit("citizen").alias("kind"), spelled("citizen_id").alias("value")), F.struct(F.lit("email").alias("kind"), spelled("email").alias("value"))),
                  F.transform("passports", lambda p: F.struct(F.lit("passport").alias("kind"), spelled(p["passport_number"]).alias("value")))).alias("marks")), "people")
     # Guests with the same mark are linked to the lowest of them, so a mark that very many share makes one link each.
+    # The stored file is far smaller than its rows, so Spark would broadcast tables that don't fit: hence the merge joins.
     marks = people.select("customer_num", F.inline("marks")).where("value is not null")
     names = people.dropna(subset=["birth_date", "first", "last"]).groupBy("birth_date", "first", "last").agg(F.min("customer_num").alias("lowest"))
-    shared = marks.join(marks.groupBy("kind", "value").agg(F.min("customer_num").alias("lowest")), ["kind", "value"])
+    shared = marks.join(marks.groupBy("kind", "value").agg(F.min("customer_num").alias("lowest")).hint("merge"), ["kind", "value"])
     alike = within_one_edit(names, names, ["first", "last"], ["birth_date"]).where("a.lowest < b.lowest")
     links = (shared.select(F.col("customer_num").alias("a"), F.col("lowest").alias("b"))
-             .unionByName(people.join(names, ["birth_date", "first", "last"]).select(F.col("customer_num").alias("a"), F.col("lowest").alias("b")))
+             .unionByName(people.join(names.hint("merge"), ["birth_date", "first", "last"]).select(F.col("customer_num").alias("a"), F.col("lowest").alias("b")))
              .unionByName(alike.select("a.lowest", "b.lowest").toDF("a", "b")))
     roots = connected_components(links).select(F.col("node").alias("customer_num"), F.col("root").alias("person_num"))
     persons = guests.select("customer_num").join(roots, "customer_num", "left").withColumn("person_num", F.coalesce("person_num", "customer_num"))

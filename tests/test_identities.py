@@ -3,7 +3,8 @@
 import datetime as dt
 import random
 
-from lodgeflow.operators.spelling import within_one_edit
+from lodgeflow.operators import spelling
+from lodgeflow.operators.spelling import spelled, within_one_edit
 from lodgeflow.plans.identities import employees_named, guest_identities
 from lodgeflow.plans.vacancies import free_for, taken_nights, vacancy_calendar
 from lodgeflow.sources.tables import Tables
@@ -25,6 +26,24 @@ def test_all_names_within_one_edit_are_found(spark):
     assert got == {(a, b) for i, a in enumerate(names) for j, b in enumerate(names) if i % 3 == j % 3 and one_edit(a, b)}
 
 
+def test_crowded_days_find_the_same_names(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "CROWD", 15)
+    rng = random.Random(2)
+    rows = sorted({(rng.choice(["", "a", "ab", "abé", "aab"]), "".join(rng.choice("bé") for _ in range(rng.randint(1, 4))), int(i < 12)) for i in range(150)})
+    assert sum(r[2] == 0 for r in rows) > 15 > sum(r[2] == 1 for r in rows) > 0
+    frame = spark.createDataFrame([*rows, rows[0], ("a", None, 0), ("a", "b", None)], "first string, last string, day int")
+    got = [(tuple(r["a"]), tuple(r["b"])) for r in within_one_edit(frame, frame, ["first", "last"], ["day"]).collect()]
+    assert sorted(got) == [(a, b) for a in rows for b in rows if a[2] == b[2] and one_edit(a[0], b[0]) and one_edit(a[1], b[1])]
+
+
+def test_names_and_their_forms_are_never_broadcast(spark, small_dir):
+    names = Tables(spark, small_dir).guests.select("birth_date", spelled("first_name").alias("first"), spelled("last_name").alias("last"))
+    for equal in (["birth_date"], []):
+        plan = within_one_edit(names, names, ["first", "last"], equal)._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+        assert all("LeftAnti" in j or "LeftSemi" in j for j in joins), joins  # only the short list of crowded days
+
+
 def test_guests_linked_through_others_are_one_person(spark):
     # Guests made up for the test.
     day = dt.date(1990, 1, 1)
